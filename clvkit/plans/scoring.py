@@ -143,3 +143,89 @@ def export_report(spark: SparkSession, root: str, segs: DataFrame, stamp: str,
     stats = segments.segment_stats(detail, [], value, tier)
     write_table(segments.rounded_stats(stats), summary_path)
     return detail_path, summary_path
+
+
+# ---- value clusters ----------------------------------------------------------
+
+KMEANS_K = 3
+KMEANS_STARTS = 10
+KMEANS_SEED = 42
+
+
+def _centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clvkit.operators.clustering import kmeans_1d
+    from clvkit.plans import artifacts
+
+    return artifacts.table(
+        spark, data_dir, "kmeans_centres",
+        lambda: kmeans_1d(spark, common.scored_runs(spark, data_dir), ["run_id"], "Predicted_CLV",
+                          KMEANS_K, KMEANS_STARTS, KMEANS_SEED),
+    )
+
+
+def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three value clusters per run (best of ten seeded starts)."""
+    from clvkit.operators.clustering import assign_clusters
+
+    rs = common.scored_runs(spark, data_dir).where(F.col("Predicted_CLV").isNotNull())
+    out = assign_clusters(rs, _centres(spark, data_dir), ["run_id"], "Predicted_CLV", k=KMEANS_K)
+    return out.select("run_id", "CustomerID", "Predicted_CLV", F.col("CLV_Cluster").cast("int"))
+
+
+def _cluster_summary(clusters: DataFrame, centres: DataFrame) -> DataFrame:
+    from pyspark.sql import Window
+
+    v = F.col("Predicted_CLV")
+    per = clusters.groupBy("run_id", "CLV_Cluster").agg(
+        F.count(F.lit(1)).alias("Count"), exact_mean(v).alias("Avg_CLV"), F.min(v).alias("Min_CLV"),
+        F.max(v).alias("Max_CLV"),
+    )
+    per = per.join(centres.withColumnRenamed("Cluster", "CLV_Cluster"), ["run_id", "CLV_Cluster"], "left")
+    # One row per run and cluster: a handful of rows per run.
+    rank = F.row_number().over(Window.partitionBy("run_id").orderBy(F.col("Avg_CLV").desc(), F.col("CLV_Cluster")))
+    return per.withColumn("Rank", rank.cast("int"))
+
+
+def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, mean, range and centre of each value cluster, by descending mean."""
+    s = _cluster_summary(kmeans_clusters(spark, data_dir), _centres(spark, data_dir))
+    return s.select("run_id", "Rank", F.col("Count").cast("bigint"), "Avg_CLV", "Min_CLV", "Max_CLV", "Center")
+
+
+def cluster_names(summary: DataFrame) -> DataFrame:
+    """``run_id, CLV_Cluster, CLV_Segment_KMeans``: names follow descending means."""
+    names = F.array(*[F.lit(t) for t in ("High Value", "Medium Value", "Low Value")])
+    name = F.when(F.col("Rank") <= 3, F.element_at(names, F.col("Rank"))).otherwise(
+        F.concat(F.lit("Segment_"), F.col("Rank").cast("string"))
+    )
+    return summary.select("run_id", "CLV_Cluster", name.alias("CLV_Segment_KMeans"))
+
+
+def _kmeans_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    clusters = stage(kmeans_clusters(spark, data_dir), spark, "kmeans-clusters")
+    names = cluster_names(_cluster_summary(clusters, _centres(spark, data_dir)))
+    return clusters.join(F.broadcast(names), ["run_id", "CLV_Cluster"], "left")
+
+
+def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clustered customer labelled High, Medium or Low Value by cluster mean."""
+    return _kmeans_named(spark, data_dir).select("run_id", "CustomerID", "Predicted_CLV", "CLV_Segment_KMeans")
+
+
+def segment_scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage job: percentile and K-means tiers per run, with the tier reports.
+
+    Writes the customer segment table and the tier statistics, profile and
+    strategy tables beside it; returns the customer segment table.
+    """
+    segs = segmented(spark, data_dir)
+    km = _kmeans_named(spark, data_dir).select("run_id", "CustomerID", "CLV_Segment_KMeans")
+    out = segs.join(km, ["run_id", "CustomerID"], "left").select(
+        "run_id", "CustomerID", "Predicted_CLV", "CLV_Segment", "CLV_Segment_KMeans"
+    )
+    root = common.out_path(spark, data_dir, "segments")
+    result = write_and_read(spark, out, f"{root}/customer_segments")
+    write_table(segments.segment_stats(segs), f"{root}/segment_stats")
+    prof = write_and_read(spark, segments.segment_profiles(segs), f"{root}/segment_profiles")
+    write_table(segments.segment_strategies(prof, common.playbook(spark, data_dir)), f"{root}/segment_strategies")
+    return result
