@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from clvkit.functions import nan_to_null
 from clvkit.operators.latest import latest_per_key, nulls_lowest
 
-SCORE_ORDER = [F.col("scored_at"), *nulls_lowest(F.col("predicted_clv"))]
+def score_order() -> list:
+    """Within one run: latest write, then greatest prediction (NULL, NaN lowest)."""
+    return [F.col("scored_at"), *nulls_lowest(F.col("predicted_clv"))]
 
 
 def run_scores(scores: DataFrame) -> DataFrame:
@@ -17,7 +19,7 @@ def run_scores(scores: DataFrame) -> DataFrame:
     On equal ``scored_at`` the greater prediction wins (NULL and NaN lowest);
     identical repeats collapse.  NaN predictions become NULL.
     """
-    best = latest_per_key(scores, ["run_id", "customer_id"], SCORE_ORDER)
+    best = latest_per_key(scores, ["run_id", "customer_id"], score_order())
     return best.select(
         "run_id",
         F.col("customer_id").alias("CustomerID"),
@@ -34,7 +36,7 @@ def current_scores(scores: DataFrame) -> DataFrame:
     it the rule of ``run_scores`` applies.  The merge is associative, so any
     batching of the input gives the same table.
     """
-    best = latest_per_key(scores, ["customer_id"], [F.col("run_id"), *SCORE_ORDER])
+    best = latest_per_key(scores, ["customer_id"], [F.col("run_id"), *score_order()])
     return best.select(
         F.col("customer_id").alias("CustomerID"),
         "run_id",

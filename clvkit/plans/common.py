@@ -43,12 +43,14 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_snapshots(spark, tables.table_path(data_dir, "customer_snapshots"))
 
 
-SNAPSHOT_ORDER = [F.col("as_of"), F.col("extracted_at"), *nulls_lowest(F.col("avg_order_value"))]
+def snapshot_order() -> list:
+    """Latest quarter, then latest extract, then greatest order value (NULL, NaN lowest)."""
+    return [F.col("as_of"), F.col("extracted_at"), *nulls_lowest(F.col("avg_order_value"))]
 
 
 def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest extract, staged."""
-    return stage(latest_per_key(snapshots(spark, data_dir), ["customer_id"], SNAPSHOT_ORDER), spark, "latest")
+    return stage(latest_per_key(snapshots(spark, data_dir), ["customer_id"], snapshot_order()), spark, "latest")
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvkit.operators.latest import merge_latest
-from clvkit.operators.scores import SCORE_ORDER, current_scores
+from clvkit.operators.scores import current_scores, score_order
 
 
 def _fs(spark: SparkSession, path: str):
@@ -48,14 +48,14 @@ def merge_into_current(spark: SparkSession, path: str, batch: DataFrame, kind: s
     ``kind`` is ``scores`` (value scores: newest run, then latest write) or
     ``snapshots`` (customer extracts: latest ``as_of``, then ``extracted_at``).
     """
-    from clvkit.plans.common import SNAPSHOT_ORDER
+    from clvkit.plans.common import snapshot_order
 
     current = read_current(spark, path)
     if kind == "scores":
         # Keep the raw score columns so later batches merge under the same order.
-        merged = merge_latest(current, batch, ["customer_id"], [F.col("run_id"), *SCORE_ORDER])
+        merged = merge_latest(current, batch, ["customer_id"], [F.col("run_id"), *score_order()])
     elif kind == "snapshots":
-        merged = merge_latest(current, batch, ["customer_id"], SNAPSHOT_ORDER)
+        merged = merge_latest(current, batch, ["customer_id"], snapshot_order())
     else:
         raise ValueError(f"unknown current table kind {kind!r}")
     versions = _versions(spark, path)

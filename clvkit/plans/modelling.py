@@ -271,3 +271,30 @@ def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     allp = parts[0].unionByName(parts[1]).unionByName(parts[2])
     rng = test.agg(F.min("label").alias("RangeMin"), F.max("label").alias("RangeMax"))
     return allp.crossJoin(F.broadcast(rng))
+
+
+# ---- feature selection stage ---------------------------------------------------
+
+
+def feature_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage job: label customers, score the seven candidates, pick five two ways.
+
+    Writes the labelled customer table, the F-score table and the elimination
+    rank table; returns one row per candidate with both verdicts.
+    """
+    from clvkit.operators import selection
+    from clvkit.sources.schemas import FS7
+
+    root = common.out_path(spark, data_dir, "feature_selection")
+    lab = write_and_read(spark, common.labelled(spark, data_dir), f"{root}/labelled_customers")
+    scores = selection.rank_scores(selection.f_scores(lab, FS7, "CLV"), 5)
+    scores = write_and_read(
+        spark, scores.select("Feature", "Score", "Position", F.col("Selected").alias("KBest")),
+        f"{root}/feature_importance_scores",
+    )
+    rfe = artifacts.table(
+        spark, data_dir, "rfe_fs7",
+        lambda: selection.recursive_elimination(spark, lab, FS7, "CLV", 5),
+    )
+    rfe = write_and_read(spark, rfe.select("Feature", "Ranking", F.col("Selected").alias("RFE")), f"{root}/rfe_rankings")
+    return scores.join(rfe, "Feature").orderBy("Position").select("Feature", "Score", "KBest", "Ranking", "RFE")

@@ -162,9 +162,9 @@ def scored_extract_stream(spark: SparkSession, source: str, model, features: lis
 
 def current_predictions_from_log(spark: SparkSession, out: str) -> DataFrame:
     """Prediction from each customer's latest extract; unscorable latest: no row."""
-    from clvkit.plans.common import SNAPSHOT_ORDER
+    from clvkit.plans.common import snapshot_order
 
-    latest = latest_per_key(spark.read.parquet(out), ["customer_id"], SNAPSHOT_ORDER)
+    latest = latest_per_key(spark.read.parquet(out), ["customer_id"], snapshot_order())
     return latest.where(F.col("Predicted_CLV").isNotNull()).select(
         F.col("customer_id").alias("CustomerID"), "Predicted_CLV"
     )
