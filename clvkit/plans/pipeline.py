@@ -177,8 +177,11 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in spark.read.parquet(f"{path}/scores").where(F.col("Rank") <= 3).orderBy("Rank").collect():
         rows.append(("top_features", f"rank_{r['Rank']}", f"{r['Feature']}={r['Score']}"))
     v = F.col("Predicted_CLV")
-    st = detail.agg(F.count(v).alias("count"), F.avg(v).alias("mean"), F.median(v).alias("median"),
-                    F.min(v).alias("min"), F.max(v).alias("max")).first()
+    from clvkit.operators.quantiles import exact_quantiles
+
+    st = detail.agg(F.count(v).alias("count"), F.avg(v).alias("mean"), F.min(v).alias("min"),
+                    F.max(v).alias("max")).crossJoin(
+        exact_quantiles(detail, [], "Predicted_CLV", [0.5], ["median"])).first()
     for name in ("count", "mean", "median", "min", "max"):
         rows.append(("predictions", name, s(st[name])))
     for r in segments.segment_summary(detail, []).orderBy("CLV_Segment").collect():
