@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clvkit.operators.cleaning import annotate_lines, cleaned_from_annotated, require_rows
-from clvkit.operators.features import customer_features, label_customers
+from clvkit.operators.features import add_rfm, customer_rollup, label_customers
 from clvkit.operators.latest import latest_per_key, nulls_lowest
 from clvkit.operators.scores import run_scores
 from clvkit.sources import tables
@@ -28,10 +28,19 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer features from the cleaned lines, staged for reuse."""
+    """Customer features from the cleaned lines, staged for reuse.
+
+    The line rollup is staged before the reference time is taken from it, so
+    the lines are scanned and shuffled once.
+    """
     lines = clean(spark, data_dir)
     require_rows(lines)
-    return stage(customer_features(lines), spark, "customers")
+    return customers_from_clean(spark, lines)
+
+
+def customers_from_clean(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    rollup = stage(customer_rollup(lines), spark, "rollup")
+    return stage(add_rfm(rollup), spark, "customers")
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,10 +113,10 @@ def _run_full(spark: SparkSession, data_dir: str, cfg: PipelineConfig, stamp: st
         lines = common.clean(spark, data_dir)
     with step("aggregate"):
         from clvkit.operators.cleaning import require_rows
-        from clvkit.operators.features import customer_features, label_customers
+        from clvkit.operators.features import label_customers
 
         require_rows(lines)
-        cust = stage(customer_features(lines), spark, "pipeline-customers")
+        cust = common.customers_from_clean(spark, lines)
     with step("engineer"):
         eng = stage(add_orders_per_year(label_customers(cust)), spark, "pipeline-features")
     with step("select_features"):

@@ -141,8 +141,13 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rfe(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = complete_feature_rows(clv_labels(spark, data_dir))
-    return selection.recursive_elimination(spark, rows, SNAPSHOT_FEATURES, "CLV", K_BEST)
+    from clvkit.plans import artifacts
+
+    def build() -> DataFrame:
+        rows = complete_feature_rows(clv_labels(spark, data_dir))
+        return selection.recursive_elimination(spark, rows, SNAPSHOT_FEATURES, "CLV", K_BEST)
+
+    return artifacts.table(spark, data_dir, "rfe_snapshots", build)
 
 
 def recursive_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
