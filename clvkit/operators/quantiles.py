@@ -79,6 +79,10 @@ def exact_quantiles(
             F.when(big, F.col("_b")[2 * i + 1]).alias(f"_hi{i}"),
         ]
     stats = stats.select(*keys, "_n", big.alias("_big"), *bounds)
+    if keys:
+        from clvkit.workspace import broadcast_if_small
+
+        stats = broadcast_if_small(stats, df.sparkSession, "quantile-brackets")
 
     joined = _join(vals, stats, keys)
     below = joined.where("_big").groupBy(*keys).agg(

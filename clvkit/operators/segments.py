@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clvkit.functions import exact_mean, exact_sum, round_half_even
 from clvkit.operators.quantiles import exact_quantiles
 from clvkit.sources.schemas import TIERS
+from clvkit.workspace import broadcast_if_small
 
 LOW_Q = 0.3
 HIGH_Q = 0.8
@@ -70,6 +71,8 @@ def percentile_segments(
     """Add the tier column from the group's own percentile cut points."""
     keys = list(keys)
     th = segment_thresholds(scored, keys, value, low, high)
+    if keys:
+        th = broadcast_if_small(th, scored.sparkSession, "thresholds")
     joined = _join(scored, th, keys, "left")
     return joined.withColumn(
         out, tier_of(F.col(value), F.col("LowThreshold"), F.col("HighThreshold"))
@@ -253,7 +256,7 @@ def segment_box_stats(
     gk = [*keys, tier]
     vals = segs.where(F.col(value).isNotNull())
     q = exact_quantiles(vals, gk, value, [0.25, 0.5, 0.75], ["Q1", "Median", "Q3"])
-    q = q.withColumn("_iqr", F.col("Q3") - F.col("Q1"))
+    q = broadcast_if_small(q.withColumn("_iqr", F.col("Q3") - F.col("Q1")), segs.sparkSession, "box-quartiles")
     joined = vals.join(q, gk)
     v = F.col(value)
     lo_fence = F.col("Q1") - F.lit(1.5) * F.col("_iqr")
@@ -288,6 +291,7 @@ def _histogram(vals: DataFrame, range_keys: list[str], count_keys: list[str], va
         F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
         F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
+    rng = broadcast_if_small(rng, vals.sparkSession, "histogram-ranges")
     binned = vals.join(rng, range_keys).withColumn("Bin", _bin_of(v, F.col("_lo"), F.col("_w"), bins))
     counts = binned.groupBy(*count_keys, "Bin").agg(F.count(F.lit(1)).alias("Count"))
     present = vals.select(*count_keys).distinct().join(rng, range_keys)

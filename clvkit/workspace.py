@@ -77,3 +77,23 @@ def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = f"{workspace_root(spark)}/staging/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, spark: SparkSession, name: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Stage a per-group table and mark it for broadcast when its row count is checked small.
+
+    Per-group tables (thresholds, quantile brackets, value ranges) are joined
+    back to row-level data on the group key.  A shuffle join on a key with few
+    values would put each group's rows into one task, so such a table is
+    broadcast instead, but only after its row count is verified to be at
+    most ``max_rows``; above that the ordinary shuffle join is kept.
+    """
+    staged = stage(df, spark, name)
+    if staged.count() <= max_rows:
+        from pyspark.sql import functions as F
+
+        return F.broadcast(staged)
+    return staged
