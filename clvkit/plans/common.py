@@ -18,8 +18,22 @@ def out_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{dataset_dir(spark, data_dir)}/{name}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the session's parallelism when it has fewer partitions.
+
+    A table stored as one large Parquet row group is read by a single task, and
+    the text parsing of cleaning would then use one core.  Inputs that already
+    arrive in at least as many partitions (many files, as on a cluster) are left
+    alone, so no extra shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_invoice_lines(spark, tables.table_path(data_dir, "invoice_lines"))
+    return spread(tables.read_invoice_lines(spark, tables.table_path(data_dir, "invoice_lines")))
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -280,7 +280,7 @@ def feature_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage job: label customers, score the seven candidates, pick five two ways.
 
     Writes the labelled customer table, the F-score table and the elimination
-    rank table; returns one row per candidate with both verdicts.
+    rank table; returns one row per candidate with both selections.
     """
     from clvkit.operators import selection
     from clvkit.sources.schemas import FS7
