@@ -95,7 +95,7 @@ def test_equal_values_are_all_high_and_empty_tiers_listed(spark):
     assert dist == {"High Value": 4, "Medium Value": 0, "Low Value": 0}
     hist = segments.segment_histogram_local(segs).collect()
     assert len(hist) == 30 and sum(r.Count for r in hist) == 4
-    assert hist[0].BinLow == pytest.approx(4.5)
+    assert next(r for r in hist if r.Bin == 1).BinLow == pytest.approx(4.5)
 
 
 def test_histogram_counts_add_up(spark):
