@@ -117,6 +117,10 @@ def apply_rules(stats: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents that pass all rules, their columns unchanged."""
-    rows = docs.select(F.struct("*").alias("_row"), F.col("text"))
-    return apply_rules(text_statistics(rows), rules).where("kept").select("_row.*")
+    """The documents that pass all rules, their columns unchanged.
+
+    A filter would be pushed below the projections and repeat every statistic
+    for each of its uses, so kept rows are emitted from a one-element array.
+    """
+    judged = apply_rules(text_statistics(docs.select(F.struct("*").alias("_row"), F.col("text"))), rules)
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("_row"))).alias("_row")).select("_row.*")
