@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,15 +21,24 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clvkit.llm.hashing import byte_codes, hash_words
 from clvkit.llm.storage import settled
 
 #: Pieces packed together in one task.
 BLOCK_PIECES = 16_384
-_MARK = "<|startoftext|>"
-#: White space for str.split() but not for the tokenizer.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-_GROUP_CHARS = 2_000_000
-_CACHED_WORDS = 400_000
+#: Characters tokenised together, and distinct letter and symbol runs remembered between groups.
+_GROUP_CHARS = 4_000_000
+_REMEMBERED = 1_000_000
+_CODES = byte_codes()
+#: A word whose ids are those of its lower-case letters, then those of its symbols.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-^`{-~]*)")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
 
 class Capacity(NamedTuple):
@@ -43,55 +53,83 @@ class Capacity(NamedTuple):
 class WordTokenizer:
     """Token ids of whole texts, encoding each distinct word once.
 
-    The vocabulary never joins words across white space, so a text's ids are
-    those of its words in a row.
+    The vocabulary never joins words across white space, nor letters with
+    symbols, so a text's ids are those of these parts in a row.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._mark = self._tokenizer.token_to_id(_MARK)
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self._whole = Tokenizer.from_file(path)
+        self._parts = Tokenizer(self._whole.model)  # skips normalising what is lower case already
+        self._parts.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        vocabulary = self._whole.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._letters = _byte_letters()
         self._forget()
 
     def _forget(self) -> None:
         self._index: dict[str, int] = {}
-        self._ids = np.empty(0, np.uint32)
-        self._starts = np.empty(0, np.int64)
-        self._sizes = np.empty(0, np.int64)
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if "<|" not in w]
-        odd = [w for w in words if "<|" in w]
-        joined = [f" {_MARK} ".join(plain[i : i + 500]) + f" {_MARK}" for i in range(0, len(plain), 500)]
-        ids = np.concatenate([*self._encode(joined), np.empty(0, np.uint32)])
-        ends = np.flatnonzero(ids == self._mark)
-        sizes = np.diff(ends, prepend=-1) - 1
-        rest = self._encode(odd)
-        sizes = np.concatenate([sizes, np.array([len(r) for r in rest], np.int64)])
-        self._ids = np.concatenate([self._ids, ids[ids != self._mark], *rest])
-        known = len(self._index)
-        self._index.update(zip([*plain, *odd], range(known, known + len(words))))
-        self._sizes = np.concatenate([self._sizes, sizes])
-        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._ids, self._sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts in a row, and how many each has."""
+        shown = [p if p.isascii() else p.encode().decode("latin-1").translate(self._letters) for p in parts]
+        lines = [" ".join(shown[i : i + 500]) for i in range(0, len(shown), 500)]
+        found = self._parts.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.empty(0, np.uint32), *(np.array(e.ids, np.uint32) for e in found)])
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._index) > _REMEMBERED:
+            self._forget()
+        index, known = self._index, len(self._index)
+        at, odd = np.full((2, len(words)), -1, np.int64), []
+        letters, symbols = [], []
+        for k, word in enumerate(words):
+            if plain := _PLAIN.fullmatch(word):
+                letters.append(index.setdefault(plain[1].lower(), len(index)))
+                symbols.append(index.setdefault(plain[2], len(index)) if plain[2] else -1)
+            else:
+                odd.append(k)
+                letters.append(-1)
+                symbols.append(-1)
+        at[0], at[1] = letters, symbols
+        ids, sizes = self._encode_parts(list(islice(index, known, None)))
+        self._ids, self._sizes = np.concatenate([self._ids, ids]), np.concatenate([self._sizes, sizes])
+        rest = [np.array(e.ids, np.uint32) for e in self._whole.encode_batch_fast([words[k] for k in odd], add_special_tokens=False)]
+        at[0, odd] = np.arange(len(self._sizes), len(self._sizes) + len(odd))
+        sizes = np.concatenate([self._sizes, np.array([len(r) for r in rest], np.int64), [0]])  # -1 is the empty part
+        return gather(np.concatenate([self._ids, *rest]), sizes, at.T.ravel()), sizes[at].sum(axis=0)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, without special tokens added."""
-        split = [re.split(r"[ \t-\r]+", t) if _SEPARATORS.search(t) else t.split() for t in texts]
-        if len(self._index) > _CACHED_WORDS:
-            self._forget()
-        if fresh := set().union(*split) - self._index.keys():
-            self._learn(list(fresh))
-        for words in split:
-            at = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
-            sizes = self._sizes[at]
-            ends = np.cumsum(sizes)
-            total = int(ends[-1]) if len(ends) else 0
-            yield self._ids[np.repeat(self._starts[at] - ends + sizes, sizes) + np.arange(total)]
+        data = [t.encode() for t in texts]
+        found = [hash_words(d, _CODES) for d in data]
+        ends = np.cumsum([len(f.hashes) for f in found])
+        hashes = np.concatenate([f.hashes for f in found])
+        order = np.argsort(hashes)
+        new = np.append(True, np.diff(hashes[order]) != 0)[: len(order)]
+        word = np.empty(len(order), np.int64)
+        word[order] = np.cumsum(new) - 1
+        first = order[new]
+        text = np.searchsorted(ends, first, side="right").tolist()
+        starts, stops = (np.concatenate(x)[first].tolist() for x in ([f.starts for f in found], [f.ends for f in found]))
+        words = [data[t][a:b].decode() for t, a, b in zip(text, starts, stops)]
+        ids, sizes = self._encode_words(words)
+        starts = np.cumsum(sizes) - sizes
+        for own in np.split(word, ends[:-1]):
+            yield gather(ids, sizes, own, starts)
+
+
+def gather(values: np.ndarray, sizes: np.ndarray, rows: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
+    """The values of the given rows in a row, where row k has ``sizes[k]`` values."""
+    starts = np.cumsum(sizes) - sizes if starts is None else starts
+    own = sizes[rows]
+    ends = np.cumsum(own)
+    return values[np.repeat(starts[rows] - ends + own, own) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def _grouped(texts: Iterable[str]) -> Iterator[list[str]]:
