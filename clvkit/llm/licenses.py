@@ -120,10 +120,10 @@ def _examples(ordinary: list[np.ndarray]) -> list[tuple[int, np.ndarray]]:
 
 def train(docs: DataFrame) -> dict:
     """Fit the classifier on the templates and a bounded sample of the documents' paragraphs."""
-    sample = (
-        docs.where("text is not null").orderBy(F.xxhash64("doc_id", F.lit("licences")), "doc_id").limit(SAMPLE_DOCUMENTS)
-        .select("text").toPandas()["text"]
-    )
+    drawn = docs.where("text is not null").select("text", F.xxhash64("doc_id", F.lit("licences")).alias("_draw"))
+    # Numbers are ranked first, so that each partition sends the driver a few numbers and not texts.
+    last = drawn.select("_draw").orderBy("_draw").limit(SAMPLE_DOCUMENTS).agg(F.max("_draw")).first()[0]
+    sample = drawn.where(F.col("_draw") <= F.lit(last)).limit(SAMPLE_DOCUMENTS).toPandas().sort_values(["_draw", "text"])["text"]
     ordinary = []
     for text in sample:
         words, starts, _ = paragraphs(text)
