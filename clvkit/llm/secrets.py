@@ -88,7 +88,7 @@ def scan_versions(versions: DataFrame, ledger: str, text: str = "text") -> DataF
     texts = addressed.select("blob", "_text")
     texts.limit(0).select(*columns).write.mode("append").parquet(ledger)
     seen = spark.read.parquet(ledger).where(F.col("rule_version") == RULE_VERSION)
-    unseen = texts.join(seen.select("blob"), "blob", "left_anti").dropDuplicates(["blob"])
+    unseen = texts.dropDuplicates(["blob"]).join(seen.select("blob"), "blob", "left_anti")
     unseen.select(*columns).write.mode("append").parquet(ledger)
     known = spark.read.parquet(ledger).where(F.col("rule_version") == RULE_VERSION)
     found = known.where(F.size("findings") > 0).dropDuplicates(["blob"]).select("blob", "findings")
