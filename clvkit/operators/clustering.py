@@ -44,7 +44,7 @@ def kmeans_1d(
     k: int = 3,
     starts: int = 10,
     seed: int = 42,
-    max_iter: int = 100,
+    max_iter: int = 1000,
 ) -> DataFrame:
     """Best centres per group: ``keys, Cluster (0..k-1, ascending), Center``."""
     keys = list(keys)
@@ -89,6 +89,9 @@ def kmeans_1d(
         centres = {g: [sorted(cs) for cs in css] for g, css in new.items()}
         if not moved:
             break
+    else:
+        if centres:
+            raise RuntimeError(f"k-means centres still move after {max_iter} steps")
 
     rows = []
     for g, css in centres.items():

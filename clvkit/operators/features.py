@@ -25,12 +25,15 @@ def customer_rollup(clean: DataFrame, customer: str = "CustomerID") -> DataFrame
     """Per customer: spend, line count, distinct invoices, first and last time."""
     per_invoice = clean.groupBy(customer, "Invoice").agg(
         F.sum(money(F.col("TotalAmount"))).alias("_amount"),
+        # Amounts beyond the exact decimal are added up as doubles.
+        F.sum(F.when(money(F.col("TotalAmount")).isNull(), F.col("TotalAmount"))).alias("_large"),
         F.count(F.lit(1)).alias("_lines"),
         F.min("InvoiceDate").alias("_first"),
         F.max("InvoiceDate").alias("_last"),
     )
     return per_invoice.groupBy(customer).agg(
         F.sum("_amount").alias("_amount"),
+        F.sum("_large").alias("_large"),
         F.sum("_lines").alias("TotalTransactions"),
         F.count("Invoice").alias("NumberOfOrders"),
         F.min("_first").alias("FirstPurchase"),
@@ -49,7 +52,7 @@ def add_rfm(rollup: DataFrame, customer: str = "CustomerID", as_of: Column | Non
         base = rollup.crossJoin(F.broadcast(ref))
     else:
         base = rollup.withColumn("_ref", as_of)
-    spend = F.col("_amount").cast("double")
+    spend = F.coalesce(F.col("_amount").cast("double"), F.lit(0.0)) + F.coalesce(F.col("_large"), F.lit(0.0))
     tenure = elapsed_days(F.col("FirstPurchase"), F.col("LastPurchase")) + F.lit(1)
     return base.select(
         F.col(customer),

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clvkit.functions import exact_mean, exact_sum, round_half_even
+from clvkit.functions import exact_mean, exact_sum, money, round_half_even
 from clvkit.operators.quantiles import exact_quantiles
 from clvkit.sources.schemas import TIERS
 from clvkit.workspace import broadcast_if_small
@@ -377,7 +377,8 @@ def tier_revenue(segs: DataFrame, clean: DataFrame, tier: str = "CLV_Segment") -
     per buyer however many lines a customer has.
     """
     per_buyer = clean.groupBy("CustomerID").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum(F.col("TotalAmount").try_cast("decimal(38,10)")).alias("_rev")
+        F.count(F.lit(1)).alias("_lines"), F.sum(money(F.col("TotalAmount"))).alias("_rev"),
+        F.sum(F.when(money(F.col("TotalAmount")).isNull(), F.col("TotalAmount"))).alias("_large")
     )
     keyed = segs.select(F.col("CustomerID").cast("string").alias("_cid"), tier)
     joined = keyed.join(per_buyer, keyed["_cid"] == per_buyer["CustomerID"], "left")
@@ -385,5 +386,5 @@ def tier_revenue(segs: DataFrame, clean: DataFrame, tier: str = "CLV_Segment") -
         F.count(F.lit(1)).alias("Customers"),
         F.count("CustomerID").alias("Buyers"),
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("Lines"),
-        F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0)).alias("Revenue"),
+        (F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("_large"), F.lit(0.0))).alias("Revenue"),
     ).select(tier, F.col("Customers").cast("bigint"), F.col("Buyers").cast("bigint"), "Lines", "Revenue")

@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from clvkit.plans.common import out_path
 from clvkit.sources.model_store import model_exists, save_model
+from clvkit.workspace import dataset_dir
 
 _CODE_KEY: str | None = None
 
@@ -35,7 +35,7 @@ def code_key() -> str:
 
 
 def artifact_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return out_path(spark, data_dir, f"artifacts-{code_key()}/{name}")
+    return f"{dataset_dir(spark, data_dir)}/artifacts-{code_key()}/{name}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -52,8 +52,8 @@ def table(spark: SparkSession, data_dir: str, name: str, build: Callable[[], Dat
     return spark.read.parquet(path)
 
 
-def model(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
-    """The model saved at ``path``, fitted and saved first if absent."""
-    if not model_exists(spark, path):
+def model(spark: SparkSession, path: str, fit: Callable[[], PipelineModel], refit: bool = False) -> PipelineModel:
+    """The model saved at ``path``, fitted and saved first if absent or if ``refit`` is set."""
+    if refit or not model_exists(spark, path):
         save_model(fit(), path)
     return PipelineModel.load(path)

@@ -9,13 +9,13 @@ from clvkit.operators.features import add_rfm, customer_rollup, label_customers
 from clvkit.operators.latest import latest_per_key, nulls_lowest
 from clvkit.operators.scores import run_scores
 from clvkit.sources import tables
-from clvkit.workspace import dataset_dir, stage
+from clvkit.workspace import stage, state_dir
 
 from pyspark.sql import functions as F
 
 
 def out_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{dataset_dir(spark, data_dir)}/{name}"
+    return f"{state_dir(spark, data_dir)}/{name}"
 
 
 def spread(df: DataFrame) -> DataFrame:

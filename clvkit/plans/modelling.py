@@ -79,11 +79,12 @@ def value_model_path(spark: SparkSession, data_dir: str) -> str:
     return artifacts.artifact_path(spark, data_dir, "models/value_model")
 
 
-def _value_model(spark: SparkSession, data_dir: str):
+def _value_model(spark: SparkSession, data_dir: str, refit: bool = False):
     frame = model_frame(spark, data_dir)
     return artifacts.model(
         spark, value_model_path(spark, data_dir),
         lambda: M.fit(M.BOOSTED, _part(frame, "train"), FEATURES, boost=VALUE_MODEL)[0],
+        refit,
     )
 
 
@@ -94,9 +95,9 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train (or reuse) the saved boosted value model; train and test fit."""
+    """Train the boosted value model, replacing any saved one; train and test fit."""
     frame = model_frame(spark, data_dir)
-    model = _value_model(spark, data_dir)
+    model = _value_model(spark, data_dir, refit=True)
     scored = model.transform(frame)
     m = M.regression_metrics(scored, keys=["Split"]).collect()
     by = {r["Split"]: r for r in m}

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as _dt
+import hashlib
 from dataclasses import dataclass, field, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,11 @@ class PipelineConfig:
         return replace(cfg, boost=boost, **{k: v for k, v in overrides.items() if k in known and k != "boost"})
 
 
+def model_name(kind: str, features: list[str], cfg: PipelineConfig) -> str:
+    """Name of a saved model, different for any other features, settings, seed or split."""
+    return f"models/{kind}-{hashlib.sha1(repr((features, cfg)).encode()).hexdigest()[:12]}"
+
+
 def new_stamp() -> str:
     return _dt.datetime.now().strftime("%Y%m%d_%H%M%S")
 
@@ -121,7 +127,7 @@ def _run_full(spark: SparkSession, data_dir: str, cfg: PipelineConfig, stamp: st
         eng = stage(add_orders_per_year(label_customers(cust)), spark, "pipeline-features")
     with step("select_features"):
         chosen, scores = choose_features(eng, FS10, "CLV", cfg.n_features)
-    out, test = _fit_score_tier(spark, eng, "CustomerID", chosen, cfg, artifacts.artifact_path(spark, data_dir, f"models/full-run-{'-'.join(chosen)}"))
+    out, test = _fit_score_tier(spark, eng, "CustomerID", chosen, cfg, artifacts.artifact_path(spark, data_dir, model_name("full-run", chosen, cfg)))
     with step("export"):
         out = stage(out, spark, "pipeline-detail")
         detail_path, summary_path = export_report(spark, f"{root}/reports", out, stamp)
@@ -212,7 +218,7 @@ def run_from_customer_table(spark: SparkSession, data_dir: str, config: dict | N
         for c in (*chosen, "CLV"):
             cond = cond & is_finite(F.col(c).cast("double"))
         rows = stage(labels.where(cond), spark, "pipeline-extracts")
-    model_path = artifacts.artifact_path(spark, data_dir, f"models/from-customers-{'-'.join(chosen)}")
+    model_path = artifacts.artifact_path(spark, data_dir, model_name("from-customers", chosen, cfg))
     out, _ = _fit_score_tier(spark, rows, "customer_id", chosen, cfg, model_path)
     with step("export"):
         out = stage(out.withColumnRenamed("customer_id", "CustomerID"), spark, "pipeline-extract-detail")

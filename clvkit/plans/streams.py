@@ -7,6 +7,8 @@ again resumes from its checkpoint: rows already processed are not read again.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clvkit.plans import common
@@ -55,8 +57,10 @@ def stream_score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     from clvkit.sources.model_store import load_model
 
     _value_model(spark, data_dir)
-    model, features = load_model(value_model_path(spark, data_dir))
-    out, ckpt = _paths(spark, data_dir, "score_snapshots")
+    path = value_model_path(spark, data_dir)
+    model, features = load_model(path)
+    # Another model scores all extracts again, so no prediction of an older one stays.
+    out, ckpt = _paths(spark, data_dir, f"score_snapshots-{hashlib.sha1(path.encode()).hexdigest()[:10]}")
     stream = jobs.scored_extract_stream(spark, table_path(data_dir, "customer_snapshots"), model, features)
     jobs.start_log(spark, stream, out, ckpt)
     return jobs.current_predictions_from_log(spark, out)

@@ -97,6 +97,7 @@ def start_customer_features(spark: SparkSession, source: str, out: str, checkpoi
     def write(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("CustomerID", "Invoice").agg(
             F.sum(money(F.col("TotalAmount"))).alias("_amount"),
+            F.sum(F.when(money(F.col("TotalAmount")).isNull(), F.col("TotalAmount"))).alias("_large"),
             F.count(F.lit(1)).alias("_lines"),
             F.min("InvoiceDate").alias("_first"),
             F.max("InvoiceDate").alias("_last"),
@@ -111,11 +112,11 @@ def stream_features(spark: SparkSession, out: str) -> DataFrame:
     """Customer features from the partial aggregates written so far."""
     parts = spark.read.parquet(out).distinct()
     per_invoice = parts.groupBy("CustomerID", "Invoice").agg(
-        F.sum("_amount").alias("_amount"), F.sum("_lines").alias("_lines"),
+        F.sum("_amount").alias("_amount"), F.sum("_large").alias("_large"), F.sum("_lines").alias("_lines"),
         F.min("_first").alias("_first"), F.max("_last").alias("_last"),
     )
     rollup = per_invoice.groupBy("CustomerID").agg(
-        F.sum("_amount").alias("_amount"),
+        F.sum("_amount").alias("_amount"), F.sum("_large").alias("_large"),
         F.sum("_lines").alias("TotalTransactions"),
         F.count("Invoice").alias("NumberOfOrders"),
         F.min("_first").alias("FirstPurchase"),

@@ -43,28 +43,46 @@ def workspace_root(spark: SparkSession) -> str:
     return checkpoint.rstrip("/") + "/clvkit"
 
 
-def dataset_key(data_dir: str) -> str:
-    """A short, stable name for an input folder.
+def _hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and its full path there."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(found)
 
-    The key changes when any input file changes size or modification time, so
-    artifacts derived from one version of the data are never reused for another.
+
+def _folder_name(path: str, *parts: str) -> str:
+    digest = hashlib.sha1("\n".join((path, *parts)).encode()).hexdigest()[:10]
+    return f"{path.rstrip('/').rsplit('/', 1)[-1] or 'data'}-{digest}"
+
+
+def dataset_key(spark: SparkSession, data_dir: str) -> str:
+    """A name for the present content of an input folder, on any file system.
+
+    It changes when a file below the folder is added, removed or rewritten, so
+    models and tables derived from one version are never reused for another.
     """
-    path = os.path.abspath(data_dir)
-    digest = hashlib.sha1(path.encode())
-    if os.path.isdir(path):
-        for name in sorted(os.listdir(path)):
-            try:
-                st = os.stat(os.path.join(path, name))
-            except OSError:
-                continue
-            digest.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
-    base = os.path.basename(path.rstrip("/")) or "data"
-    return f"{base}-{digest.hexdigest()[:10]}"
+    system, path = _hadoop_path(spark, data_dir)
+    files = []
+    if system.exists(path):
+        found = system.listFiles(path, True)
+        while found.hasNext():
+            file = found.next()
+            files.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return _folder_name(str(path), *sorted(files))
 
 
 def dataset_dir(spark: SparkSession, data_dir: str) -> str:
-    """Folder for the outputs of jobs that read ``data_dir``."""
-    return f"{workspace_root(spark)}/{dataset_key(data_dir)}"
+    """Folder for what can be reused while the content of ``data_dir`` stays the same."""
+    return f"{workspace_root(spark)}/{dataset_key(spark, data_dir)}"
+
+
+def state_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder for current tables, stream progress and reports of ``data_dir``.
+
+    It depends on the folder's full path alone, so merges and streams carry on
+    when new files land.
+    """
+    return f"{workspace_root(spark)}/{_folder_name(str(_hadoop_path(spark, data_dir)[1]))}"
 
 
 def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
