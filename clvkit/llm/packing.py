@@ -12,12 +12,13 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +27,9 @@ from clvkit.llm.storage import settled
 
 #: Pieces packed together in one task.
 BLOCK_PIECES = 16_384
-#: Characters tokenised together, and distinct letter and symbol runs remembered between groups.
-_GROUP_CHARS = 2_000_000
-_REMEMBERED = 600_000
+#: Texts tokenised together, and distinct letter and symbol runs remembered between groups.
+_GROUP_TEXTS = 512
+_REMEMBERED = 400_000
 _CODES = byte_codes()
 #: A word whose ids are those of its lower-case letters, then those of its symbols.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-^`{-~]*)")
@@ -132,43 +133,31 @@ def gather(values: np.ndarray, sizes: np.ndarray, rows: np.ndarray, starts: np.n
     return values[np.repeat(starts[rows] - ends + own, own) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def _grouped(texts: Iterable[str]) -> Iterator[list[str]]:
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= _GROUP_CHARS:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def cut_pieces(docs: DataFrame, vocabulary: str, tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """Token pieces of every document: its ids and ``end_id``, cut every ``tokens`` ids.
 
     A null text counts as empty and gives one piece holding ``end_id`` alone.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(vocabulary)
         for batch in batches:
-            which, piece, length, crc, row = [], [], [], [], 0
-            for group in _grouped("" if t is None else t for t in batch["text"]):
-                for ids in tokenizer.encode(group):
+            for at in range(0, batch.num_rows, _GROUP_TEXTS):
+                group = batch.slice(at, _GROUP_TEXTS)
+                which, piece, length, crc = [], [], [], []
+                for row, ids in enumerate(tokenizer.encode([t or "" for t in group.column("text").to_pylist()])):
                     ids = np.append(ids, end_id).astype("<u4")
-                    for k, at in enumerate(range(0, len(ids), tokens)):
-                        part = ids[at : at + tokens]
+                    for k, start in enumerate(range(0, len(ids), tokens)):
+                        part = ids[start : start + tokens]
                         which.append(row)
                         piece.append(k)
                         length.append(len(part))
                         crc.append(zlib.crc32(part.tobytes()))
-                    row += 1
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"].array[which], "piece": piece, "start": np.array(piece, np.int64) * tokens,
-                "length": length, "ids_crc32": crc,
-            })
+                yield pa.RecordBatch.from_arrays([
+                    group.column("doc_id").take(pa.array(which)), pa.array(piece, pa.int32()),
+                    pa.array(np.array(piece, np.int64) * tokens), pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
+                ], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
     )
 
