@@ -29,7 +29,7 @@ from clvkit.llm.storage import settled
 BLOCK_PIECES = 16_384
 #: Texts tokenised together, and distinct letter and symbol runs remembered between groups.
 _GROUP_TEXTS = 1024
-_REMEMBERED = 600_000
+_REMEMBERED = 300_000
 _CODES = byte_codes()
 #: A word whose ids are those of its lower-case letters, then those of its symbols.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-^`{-~]*)")
