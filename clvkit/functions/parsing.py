@@ -23,10 +23,6 @@ PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 MISSING_CUSTOMER = ("", "NA")
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
-
-
 def invoice_time(text: Column) -> Column:
     """Parse an invoice time to ``timestamp_ntz``; NULL unless it is a real time.
 
@@ -34,32 +30,10 @@ def invoice_time(text: Column) -> Column:
     any other layout give NULL.
     """
     t = F.trim(text)
-    sec = _group(t, ISO_TIME, 6)
-    iso_ok = (_group(t, ISO_TIME, 4) < 24) & (_group(t, ISO_TIME, 5) < 60) & (sec < 60)
-    iso = F.when(
-        t.rlike(ISO_TIME) & iso_ok,
-        F.try_make_timestamp_ntz(
-            _group(t, ISO_TIME, 1),
-            _group(t, ISO_TIME, 2),
-            _group(t, ISO_TIME, 3),
-            _group(t, ISO_TIME, 4),
-            _group(t, ISO_TIME, 5),
-            sec,
-        ),
-    )
-    minute = _group(t, US_TIME, 5)
-    us = F.when(
-        t.rlike(US_TIME) & (_group(t, US_TIME, 4) < 24) & (minute < 60),
-        F.try_make_timestamp_ntz(
-            _group(t, US_TIME, 3),
-            _group(t, US_TIME, 1),
-            _group(t, US_TIME, 2),
-            _group(t, US_TIME, 4),
-            minute,
-            F.lit(0),
-        ),
+    us_as_iso = F.regexp_replace(t, US_TIME, "$3-$1-$2 $4:$5:00")
+    return F.when(t.rlike(ISO_TIME), t.try_cast("timestamp_ntz")).when(
+        t.rlike(US_TIME), us_as_iso.try_cast("timestamp_ntz")
     )
-    return F.coalesce(iso, us)
 
 
 def plain_decimal(text: Column) -> Column:

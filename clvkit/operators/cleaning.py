@@ -50,15 +50,18 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed columns and ``Reason`` (NULL for a line that is kept).
 
     The raw columns are kept unchanged; parsed values are in ``_cid``,
-    ``_ts``, ``_qty`` and ``_price``.
+    ``_ts``, ``_qty`` and ``_price``.  They pass through ``inline``, so that a
+    later filter on ``Reason`` reuses them instead of parsing the text again.
     """
     require_line_columns(lines)
     parsed = lines.select(
         "*",
-        normalise_customer_id(F.col("customer_id")).alias("_cid"),
-        invoice_time(F.col("invoice_date")).alias("_ts"),
-        plain_decimal(F.col("quantity")).alias("_qty"),
-        plain_decimal(F.col("price")).alias("_price"),
+        F.inline(F.array(F.struct(
+            normalise_customer_id(F.col("customer_id")).alias("_cid"),
+            invoice_time(F.col("invoice_date")).alias("_ts"),
+            plain_decimal(F.col("quantity")).alias("_qty"),
+            plain_decimal(F.col("price")).alias("_price"),
+        ))),
     )
     reason = (
         F.when(is_cancelled(F.col("invoice")), F.lit(REASONS[0]))

@@ -261,14 +261,13 @@ def segment_box_stats(
     v = F.col(value)
     lo_fence = F.col("Q1") - F.lit(1.5) * F.col("_iqr")
     hi_fence = F.col("Q3") + F.lit(1.5) * F.col("_iqr")
+    # A whisker ends at the last value inside its fence, so outliers are the values outside the fences.
     whiskers = joined.groupBy(*gk).agg(
         F.min(F.when(v >= lo_fence, v)).alias("LowWhisker"),
         F.max(F.when(v <= hi_fence, v)).alias("HighWhisker"),
+        F.count_if((v < lo_fence) | (v > hi_fence)).alias("Outliers"),
     )
-    counted = joined.join(whiskers, gk).groupBy(*gk).agg(
-        F.count_if((v < F.col("LowWhisker")) | (v > F.col("HighWhisker"))).alias("Outliers")
-    )
-    return q.join(whiskers, gk).join(counted, gk).select(
+    return q.join(whiskers, gk).select(
         *gk, "Q1", "Median", "Q3", "LowWhisker", "HighWhisker", F.col("Outliers").cast("bigint")
     )
 

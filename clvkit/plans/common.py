@@ -47,13 +47,13 @@ def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     The line rollup is staged before the reference time is taken from it, so
     the lines are scanned and shuffled once.
     """
-    lines = clean(spark, data_dir)
-    require_rows(lines)
-    return customers_from_clean(spark, lines)
+    return customers_from_clean(spark, clean(spark, data_dir))
 
 
 def customers_from_clean(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Customer features from given cleaned lines; fails when there are none."""
     rollup = stage(customer_rollup(lines), spark, "rollup")
+    require_rows(rollup)
     return stage(add_rfm(rollup), spark, "customers")
 
 

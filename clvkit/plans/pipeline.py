@@ -118,10 +118,8 @@ def _run_full(spark: SparkSession, data_dir: str, cfg: PipelineConfig, stamp: st
     with step("load_and_clean"):
         lines = common.clean(spark, data_dir)
     with step("aggregate"):
-        from clvkit.operators.cleaning import require_rows
         from clvkit.operators.features import label_customers
 
-        require_rows(lines)
         cust = common.customers_from_clean(spark, lines)
     with step("engineer"):
         eng = stage(add_orders_per_year(label_customers(cust)), spark, "pipeline-features")
