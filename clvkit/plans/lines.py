@@ -9,7 +9,10 @@ from clvkit.functions import exact_mean, exact_sum
 from clvkit.operators import cleaning, features, segments
 from clvkit.operators.quantiles import approx_quantiles, exact_quantiles
 from clvkit.plans import common
+from clvkit.sources import tables
+from clvkit.sources.csv_exports import parse_exports
 from clvkit.sources.sinks import write_and_read, write_table
+from clvkit.workspace import stage
 
 QUARTILE_METRICS = ("TotalPurchaseAmount", "NumberOfOrders", "Recency", "Tenure")
 
@@ -39,6 +42,25 @@ def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(spark, bad, common.out_path(spark, data_dir, "quarantine"))
 
 
+def ingest_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the records of raw CSV exports as invoice lines and write the line table.
+
+    Files that lack a business column are set aside with the missing names, and
+    the cleaning audit of the landed lines is written beside the table.
+    """
+    files = tables.read_table(spark, tables.table_path(data_dir, "invoice_csv"), "invoice_csv")
+    records = stage(parse_exports(common.spread(files)), spark, "csv-records")
+    refused = records.where(F.col("missing_columns").isNotNull())
+    write_table(
+        refused.select(F.col("source_file").alias("file_name"), F.col("ingested_at").alias("received_at"), "missing_columns"),
+        common.out_path(spark, data_dir, "csv_refused_files"),
+    )
+    kept = records.where(F.col("missing_columns").isNull()).drop("missing_columns")
+    landed = write_and_read(spark, kept, common.out_path(spark, data_dir, "csv_lines"))
+    write_table(cleaning.cleaning_audit(landed), common.out_path(spark, data_dir, "csv_cleaning_audit"))
+    return landed
+
+
 def _overview(clean: DataFrame, distinct) -> DataFrame:
     return clean.agg(
         F.min("InvoiceDate").alias("FirstDate"),

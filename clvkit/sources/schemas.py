@@ -90,7 +90,16 @@ SEGMENT_PLAYBOOK = T.StructType(
     ]
 )
 
+INVOICE_CSV = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
+    "invoice_csv": INVOICE_CSV,
     "invoice_lines": INVOICE_LINES,
     "customer_snapshots": CUSTOMER_SNAPSHOTS,
     "value_scores": VALUE_SCORES,

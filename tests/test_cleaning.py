@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from clvkit.functions import invoice_time, normalise_customer_id, plain_decimal
 from clvkit.operators import cleaning, features, segments
+from clvkit.plans import lines
+from clvkit.sources.csv_exports import parse_exports
 from clvkit.sources.tables import read_invoice_csv
 
 # A small invoice export with every kind of defect; the values are made up for the test.
@@ -86,3 +88,49 @@ def test_missing_column_and_empty_input(spark, dirty_lines):
         cleaning.require_rows(cleaning.clean_lines(dirty_lines.where("false")))
     with pytest.raises(FileNotFoundError):
         read_invoice_csv(spark, "/nonexistent/clvkit/export.csv")
+
+
+def test_exports_stored_whole(spark):
+    """Files made up for the test: the same records in three layouts, and files without records."""
+    header = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
+    records = [["1", "A", 'a "b", \\ \x85\nc\xa3 ', "2", "2024-01-01 10:00:00", " 1.5", "", "France"]] * 2 + [
+        ["C2", "B", "", "-1", "not a date", "x", "7", "Spain"]]
+
+    def layout(order, quoted, end, extra=False):
+        def field(v):
+            return '"' + v.replace('"', '""') + '"' if quoted or any(c in v for c in ',"\n') else v
+        rows = [[r[k] for k in order] + ["s"] * extra for r in [header, *records]]
+        return end.join(",".join(map(field, r)) for r in rows).encode("iso-8859-1")
+
+    received = dt.datetime(2024, 3, 31, 2, 30)
+    files = {
+        "plain": layout(range(8), False, "\n"),
+        "quoted": layout(range(8), True, "\r\n") + b"\r\n",
+        "turned": layout(range(7, -1, -1), False, "\n", extra=True),
+        "header only": ",".join(header).encode(),
+        "other name": ",".join(header).replace("Customer ID", "CustomerID").encode() + b"\n1,2,3,4,5,6,7,8",
+        "empty": b"",
+    }
+    table = spark.createDataFrame([(n, received, bytearray(c)) for n, c in files.items()],
+                                  "file_name string, received_at timestamp_ntz, content binary")
+    got = parse_exports(table).collect()
+    want = sorted([tuple(v or None for v in r) for r in records], key=str)
+    for name in ("plain", "quoted", "turned"):
+        rows = [r for r in got if r.source_file == name]
+        assert sorted([tuple(r)[:8] for r in rows], key=str) == want
+        assert all(r.ingested_at == received and r.missing_columns is None for r in rows)
+    refused = {r.source_file: r.missing_columns for r in got if r.missing_columns}
+    assert refused == {"other name": ["Customer ID"], "empty": header}
+    assert not [r for r in got if r.source_file == "header only"]
+
+
+def test_landed_exports_of_stored_table(spark, sf0001):
+    landed = lines.ingest_invoice_csv(spark, sf0001)
+    audit = cleaning.cleaning_audit(landed).first()
+    assert audit.InputRows == landed.count() > 0 and 0 < audit.Kept < audit.InputRows
+
+
+def test_cleaning_parses_each_line_once(dirty_lines):
+    plan = cleaning.clean_lines(dirty_lines)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
