@@ -12,6 +12,8 @@ aggregate over the customer rows, broadcast to every customer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +23,30 @@ from clvkit.operators.quantiles import exact_quantiles
 INF = float("inf")
 
 
-def customer_rollup(clean: DataFrame, customer: str = "CustomerID") -> DataFrame:
-    """Per customer: spend, line count, distinct invoices, first and last time."""
-    per_invoice = clean.groupBy(customer, "Invoice").agg(
-        F.sum(money(F.col("TotalAmount"))).alias("_amount"),
+def invoice_parts(clean: DataFrame, *keys: str) -> DataFrame:
+    """Partial sums, counts and times of cleaned lines per ``keys`` and invoice."""
+    amount = F.col("TotalAmount")
+    return clean.groupBy(*keys, "Invoice").agg(
+        F.sum(money(amount)).alias("_amount"),
         # Amounts beyond the exact decimal are added up as doubles.
-        F.sum(F.when(money(F.col("TotalAmount")).isNull(), F.col("TotalAmount"))).alias("_large"),
+        F.sum(F.when(money(amount).isNull(), amount)).alias("_large"),
         F.count(F.lit(1)).alias("_lines"),
         F.min("InvoiceDate").alias("_first"),
         F.max("InvoiceDate").alias("_last"),
     )
-    return per_invoice.groupBy(customer).agg(
+
+
+def merge_parts(parts: DataFrame, *keys: str) -> DataFrame:
+    """One partial row per ``keys`` and invoice, from any number of them."""
+    return parts.groupBy(*keys, "Invoice").agg(
+        F.sum("_amount").alias("_amount"), F.sum("_large").alias("_large"), F.sum("_lines").alias("_lines"),
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+    )
+
+
+def rollup_parts(parts: DataFrame, *keys: str) -> DataFrame:
+    """Spend, line count, distinct invoices, first and last time per ``keys``; one part per invoice."""
+    return parts.groupBy(*keys).agg(
         F.sum("_amount").alias("_amount"),
         F.sum("_large").alias("_large"),
         F.sum("_lines").alias("TotalTransactions"),
@@ -41,11 +56,37 @@ def customer_rollup(clean: DataFrame, customer: str = "CustomerID") -> DataFrame
     )
 
 
-def add_rfm(rollup: DataFrame, customer: str = "CustomerID", as_of: Column | None = None) -> DataFrame:
+def customer_rollup(clean: DataFrame, customer: str = "CustomerID") -> DataFrame:
+    """Per customer: spend, line count, distinct invoices, first and last time."""
+    return rollup_parts(invoice_parts(clean, customer), customer)
+
+
+def features_as_of(clean: DataFrame, dates: Sequence[str], customer: str = "CustomerID") -> DataFrame:
+    """``AsOf`` and the customer features as they stood at the end of each date.
+
+    Only lines before midnight after the date count, and recency runs up to that
+    midnight.  Lines are summed once per invoice and period between two dates;
+    only those sums are repeated for each later date.
+    """
+    ends = F.array(*[
+        F.struct(F.lit(d).cast("date").alias("AsOf"), F.date_add(F.lit(d).cast("date"), 1).cast("timestamp_ntz").alias("_ref"))
+        for d in sorted(dates)
+    ])
+    open_ends = F.size(F.filter(ends, lambda end: end["_ref"] > F.col("InvoiceDate")))
+    parts = invoice_parts(clean.withColumn("_dates", open_ends).where("_dates > 0"), customer, "_dates")
+    later = F.inline(F.slice(ends, -F.col("_dates"), F.col("_dates")))
+    keys = (customer, "AsOf", "_ref")
+    rollup = rollup_parts(merge_parts(parts.select("*", later), *keys), *keys)
+    return add_rfm(rollup, customer, F.col("_ref"), keep=["AsOf"])
+
+
+def add_rfm(rollup: DataFrame, customer: str = "CustomerID", as_of: Column | None = None,
+            keep: Sequence[str] = ()) -> DataFrame:
     """Recency, tenure, frequency and the derived customer features.
 
-    ``as_of`` fixes the reference time; by default it is the latest purchase
-    time over all customers.  Day counts are whole elapsed days, rounded down.
+    ``as_of`` is the reference time of a rollup that holds no later purchase; by
+    default it is the latest purchase time over all customers.  Day counts are
+    whole elapsed days, rounded down.  Columns named in ``keep`` come first.
     """
     if as_of is None:
         ref = rollup.agg(F.max("LastPurchase").alias("_ref"))
@@ -55,6 +96,7 @@ def add_rfm(rollup: DataFrame, customer: str = "CustomerID", as_of: Column | Non
     spend = F.coalesce(F.col("_amount").cast("double"), F.lit(0.0)) + F.coalesce(F.col("_large"), F.lit(0.0))
     tenure = elapsed_days(F.col("FirstPurchase"), F.col("LastPurchase")) + F.lit(1)
     return base.select(
+        *keep,
         F.col(customer),
         spend.alias("TotalPurchaseAmount"),
         (spend / F.col("TotalTransactions")).alias("AvgOrderValue"),

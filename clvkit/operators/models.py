@@ -18,13 +18,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clvkit.operators.selection import standardize
-
 LINEAR = "Linear Regression"
 FOREST = "Random Forest"
 BOOSTED = "Gradient Boosted Trees"
@@ -44,15 +42,20 @@ class BoostParams:
     max_depth: int = 6
     learning_rate: float = 0.1
     seed: int = 42
-    max_bins: int = 32
+    max_bins: int = 256
 
 
 def estimator(kind: str, features: Sequence[str], forest: ForestParams = ForestParams(),
               boost: BoostParams = BoostParams()) -> Pipeline:
-    """An unfitted pipeline: assemble ``features`` and fit the model on ``label``."""
+    """An unfitted pipeline: assemble ``features`` and fit the model on ``label``.
+
+    The linear model scales the features itself, so a saved one scores raw features.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
     if kind == LINEAR:
-        model = LinearRegression(solver="normal", regParam=0.0, standardization=False)
+        scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
+        model = LinearRegression(featuresCol="scaled", solver="normal", regParam=0.0, standardization=False)
+        return Pipeline(stages=[assembler, scaler, model])
     elif kind == FOREST:
         model = RandomForestRegressor(
             numTrees=forest.trees, maxDepth=forest.max_depth, featureSubsetStrategy="all",
@@ -69,25 +72,19 @@ def estimator(kind: str, features: Sequence[str], forest: ForestParams = ForestP
 
 
 def fit(kind: str, train: DataFrame, features: Sequence[str], forest: ForestParams = ForestParams(),
-        boost: BoostParams = BoostParams()) -> tuple[PipelineModel, Callable[[DataFrame], DataFrame]]:
-    """Fit ``kind`` on ``train``; return the model and a scoring function.
+        boost: BoostParams = BoostParams()) -> PipelineModel:
+    """The model of ``kind`` fitted on ``train``; it scores rows with the same raw features."""
+    return estimator(kind, features, forest, boost).fit(train)
 
-    The linear model is fitted on population z-scores of the training part, and
-    its scoring function applies the same training statistics.
-    """
-    features = list(features)
-    if kind == LINEAR:
-        keep = [c for c in train.columns if c not in features]
-        scaled = standardize(train, features, keep=keep)
-        model = estimator(kind, features).fit(scaled)
 
-        def score(df: DataFrame) -> DataFrame:
-            other = [c for c in df.columns if c not in features]
-            return model.transform(standardize(df, features, keep=other, stats_from=train))
+def by_key(rows: DataFrame, key: str, rows_per_part: int = 100_000) -> DataFrame:
+    """``rows`` dealt out by key and sorted within parts sized for training.
 
-        return model, score
-    model = estimator(kind, features, forest, boost).fit(train)
-    return model, model.transform
+    Trees are bagged and binned in row order, so a fixed order makes a refit
+    give the same model; few rows in few parts keep the many small training
+    jobs short.
+    """
+    return rows.repartition(1 + rows.count() // rows_per_part, key).sortWithinPartitions(key)
 
 
 def regression_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction", keys: Sequence[str] = ()) -> DataFrame:

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from clvkit.functions import nan_to_null
 from clvkit.operators.latest import latest_per_key, nulls_lowest
 
+
 def score_order() -> list:
     """Within one run: latest write, then greatest prediction (NULL, NaN lowest)."""
     return [F.col("scored_at"), *nulls_lowest(F.col("predicted_clv"))]
 
 
+def current_order() -> list:
+    """Across runs: the newest run (greatest id), then the order within it."""
+    return [F.col("run_id"), *score_order()]
+
+
 def run_scores(scores: DataFrame) -> DataFrame:
     """One row per (run, customer): the latest score written in that run.
 
@@ -36,7 +42,7 @@ def current_scores(scores: DataFrame) -> DataFrame:
     it the rule of ``run_scores`` applies.  The merge is associative, so any
     batching of the input gives the same table.
     """
-    best = latest_per_key(scores, ["customer_id"], [F.col("run_id"), *score_order()])
+    best = latest_per_key(scores, ["customer_id"], current_order())
     return best.select(
         F.col("customer_id").alias("CustomerID"),
         "run_id",

@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from clvkit.sources.model_store import model_exists, save_model
+from clvkit.sources.model_store import load_model, model_exists, save_model
+from clvkit.sources.sinks import read_newest, write_and_read
 from clvkit.workspace import dataset_dir
 
 _CODE_KEY: str | None = None
@@ -38,22 +39,15 @@ def artifact_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{dataset_dir(spark, data_dir)}/artifacts-{code_key()}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def table(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The stored table ``name``, built and written first if absent."""
     path = artifact_path(spark, data_dir, name)
-    if not _exists(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    stored = read_newest(spark, path)
+    return write_and_read(spark, build(), path) if stored is None else stored
 
 
 def model(spark: SparkSession, path: str, fit: Callable[[], PipelineModel], refit: bool = False) -> PipelineModel:
     """The model saved at ``path``, fitted and saved first if absent or if ``refit`` is set."""
     if refit or not model_exists(spark, path):
         save_model(fit(), path)
-    return PipelineModel.load(path)
+    return load_model(path)[0]

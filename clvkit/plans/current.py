@@ -1,67 +1,19 @@
 """Current-state tables kept by merging batches: latest extract, newest score.
 
-A merge never rewrites files in place.  Each merge writes a complete new
-version of the table to ``<path>/version=<n>`` and readers take the highest
-version that has finished writing, so an interrupted merge leaves the previous
-version intact.  The merge itself is the associative ``latest_per_key``
-reduction, so feeding batches in any split or order gives the same table.
+Each merge writes a complete new version of the table, so an interrupted merge
+leaves the previous one intact.  The merge is the associative ``latest_per_key``
+reduction, so feeding batches in any split or order, or a batch twice, gives
+the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from clvkit.operators.latest import merge_latest
-from clvkit.operators.scores import current_scores, score_order
+from clvkit.sources.sinks import read_newest, write_and_read
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p, jvm
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    fs, p, jvm = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    found = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version of a current-state table, or None."""
-    versions = _versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
-
-
-def merge_into_current(spark: SparkSession, path: str, batch: DataFrame, kind: str) -> DataFrame:
-    """Merge a batch into the current table at ``path`` and return the new version.
-
-    ``kind`` is ``scores`` (value scores: newest run, then latest write) or
-    ``snapshots`` (customer extracts: latest ``as_of``, then ``extracted_at``).
-    """
-    from clvkit.plans.common import snapshot_order
-
-    current = read_current(spark, path)
-    if kind == "scores":
-        # Keep the raw score columns so later batches merge under the same order.
-        merged = merge_latest(current, batch, ["customer_id"], [F.col("run_id"), *score_order()])
-    elif kind == "snapshots":
-        merged = merge_latest(current, batch, ["customer_id"], snapshot_order())
-    else:
-        raise ValueError(f"unknown current table kind {kind!r}")
-    versions = _versions(spark, path)
-    target = f"{path}/version={(versions[-1] + 1) if versions else 0}"
-    merged.write.parquet(target)
-    out = spark.read.parquet(target)
-    if kind == "scores":
-        return current_scores(out)
-    return out
+def merge_into_current(spark: SparkSession, path: str, batch: DataFrame, order: list[Column]) -> DataFrame:
+    """Merge a batch into the table at ``path``: per customer, the greatest row under ``order`` stays."""
+    return write_and_read(spark, merge_latest(read_newest(spark, path), batch, ["customer_id"], order), path)

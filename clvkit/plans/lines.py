@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvkit.functions import exact_mean, exact_sum
@@ -20,15 +20,12 @@ QUARTILE_METRICS = ("TotalPurchaseAmount", "NumberOfOrders", "Recency", "Tenure"
 def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and parse landed lines, drop invalid ones, write the cleaned table.
 
-    Fails when no line survives cleaning (counted during the write itself).
+    Fails, and writes nothing, when no line survives cleaning.  That check reads
+    the stored lines in place and stops at the first good one.
     """
-    cleaned = common.clean(spark, data_dir)
-    seen = Observation("cleaned_lines")
-    path = common.out_path(spark, data_dir, "clean_lines")
-    write_table(cleaned.observe(seen, F.count(F.lit(1)).alias("rows")), path)
-    if seen.get["rows"] == 0:
-        raise ValueError("no rows left in cleaned invoice lines")
-    return spark.read.parquet(path)
+    stored = tables.read_invoice_lines(spark, tables.table_path(data_dir, "invoice_lines"))
+    cleaning.require_rows(cleaning.clean_lines(stored), "cleaned invoice lines")
+    return write_and_read(spark, common.clean(spark, data_dir), common.out_path(spark, data_dir, "clean_lines"))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import statistics
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +21,10 @@ from clvkit.operators import models as M
 from clvkit.operators.sampling import assign_folds, holdout_split as split_rows
 from clvkit.operators.selection import standardize
 from clvkit.plans import artifacts, common
-from clvkit.sources.model_store import load_model, predict, save_model
+from clvkit.sources.model_store import load_model, predict
 from clvkit.sources.schemas import FEATURE_TO_SNAPSHOT, FS5
-from clvkit.sources.sinks import write_and_read
+from clvkit.sources.sinks import write_and_read, write_table
+from clvkit.sources.tables import require_columns
 from clvkit.workspace import stage
 
 FEATURES = list(FS5)
@@ -36,9 +40,10 @@ def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
         lab = common.labelled(spark, data_dir)
         split = split_rows(spark, lab, "CustomerID")
-        return lab.select(
+        rows = lab.select(
             "CustomerID", *[F.col(c).cast("double").alias(c) for c in FEATURES], F.col("CLV").alias("label")
         ).join(split, "CustomerID")
+        return M.by_key(stage(rows, spark, "model-rows"), "CustomerID")
 
     return artifacts.table(spark, data_dir, "model_frame", build)
 
@@ -54,15 +59,15 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients of CLV on the standardized five features."""
-    frame = model_frame(spark, data_dir)
-    scaled = standardize(frame, FEATURES, keep=["label"])
-    lr = M.estimator(M.LINEAR, FEATURES).fit(scaled).stages[-1]
+    scaled = standardize(model_frame(spark, data_dir), FEATURES, keep=["label"])
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(scaled)
+    lr = LinearRegression(solver="normal", regParam=0.0, standardization=False).fit(vectors)
     rows = [("intercept", float(lr.intercept))] + [(f, float(c)) for f, c in zip(FEATURES, lr.coefficients.toArray())]
     return spark.createDataFrame(rows, "Term string, Coefficient double")
 
 
-def _test_predictions(score, test: DataFrame) -> DataFrame:
-    return score(test).select("CustomerID", F.col("label").alias("Actual"), F.col("prediction").alias("Predicted"))
+def _test_predictions(model: PipelineModel, test: DataFrame) -> DataFrame:
+    return model.transform(test).select("CustomerID", F.col("label").alias("Actual"), F.col("prediction").alias("Predicted"))
 
 
 def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +75,9 @@ def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = model_frame(spark, data_dir)
     model = artifacts.model(
         spark, artifacts.artifact_path(spark, data_dir, "models/forest-100"),
-        lambda: M.fit(M.FOREST, _part(frame, "train"), FEATURES, COMPARE_FOREST)[0],
+        lambda: M.fit(M.FOREST, _part(frame, "train"), FEATURES, COMPARE_FOREST),
     )
-    return _test_predictions(model.transform, _part(frame, "test"))
+    return _test_predictions(model, _part(frame, "test"))
 
 
 def value_model_path(spark: SparkSession, data_dir: str) -> str:
@@ -83,7 +88,7 @@ def _value_model(spark: SparkSession, data_dir: str, refit: bool = False):
     frame = model_frame(spark, data_dir)
     return artifacts.model(
         spark, value_model_path(spark, data_dir),
-        lambda: M.fit(M.BOOSTED, _part(frame, "train"), FEATURES, boost=VALUE_MODEL)[0],
+        lambda: M.fit(M.BOOSTED, _part(frame, "train"), FEATURES, boost=VALUE_MODEL),
         refit,
     )
 
@@ -91,7 +96,7 @@ def _value_model(spark: SparkSession, data_dir: str, refit: bool = False):
 def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """200-tree boosted model fitted on the training part; test-part predictions."""
     model = _value_model(spark, data_dir)
-    return _test_predictions(model.transform, _part(model_frame(spark, data_dir), "test"))
+    return _test_predictions(model, _part(model_frame(spark, data_dir), "test"))
 
 
 def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,28 +119,39 @@ def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved value model and measure it on every labelled customer."""
-    path = value_model_path(spark, data_dir)
     _value_model(spark, data_dir)
-    model, features = load_model(path)
+    model, features = load_model(value_model_path(spark, data_dir))
     lab = common.labelled(spark, data_dir)
-    scored = predict(model, features, lab, "CustomerID", "prediction").join(
-        lab.select("CustomerID", F.col("CLV").alias("label")), "CustomerID"
-    )
-    return M.regression_metrics(scored).select("Rows", "RMSE", "MAE", "R2")
+    require_columns(lab, features, "labelled customers")
+    return M.regression_metrics(model.transform(lab), label="CLV").select("Rows", "RMSE", "MAE", "R2")
 
 
-def batch_score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer's latest extract with the saved value model.
+def saved_model(spark: SparkSession, data_dir: str, path: str | None = None) -> tuple[PipelineModel, list[str]]:
+    """The model saved at ``path`` and its features; an error when there is none.
 
-    Extract columns are mapped to the model's feature names; rows with a
-    missing, NaN or infinite feature are written to an unscored table instead.
+    Without a path it is the value model of ``data_dir``, trained first if that
+    was not done yet.
     """
-    _value_model(spark, data_dir)
-    model, features = load_model(value_model_path(spark, data_dir))
-    latest = common.latest_snapshots(spark, data_dir)
-    scores, unscored = score_extracts(model, features, latest)
-    write_and_read(spark, unscored, common.out_path(spark, data_dir, "unscored_snapshots"))
-    return write_and_read(spark, scores, common.out_path(spark, data_dir, "snapshot_predictions"))
+    if path is None:
+        _value_model(spark, data_dir)
+        path = value_model_path(spark, data_dir)
+    return load_model(path)
+
+
+def batch_score_snapshots(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                          out: str | None = None) -> DataFrame:
+    """Score every customer's latest extract with a saved value model.
+
+    ``model_path`` names the model (see ``saved_model``) and ``out`` the folder
+    for the predictions.  Extract columns are mapped to the model's feature
+    names; rows with a missing, NaN or infinite feature are written to
+    ``<out>_unscored`` instead.
+    """
+    model, features = saved_model(spark, data_dir, model_path)
+    scores, unscored = score_extracts(model, features, common.latest_snapshots(spark, data_dir))
+    out = out or common.out_path(spark, data_dir, "snapshot_predictions")
+    write_table(unscored, f"{out}_unscored")
+    return write_and_read(spark, scores, out)
 
 
 def score_extracts(model, features: list[str], extracts: DataFrame, key: str = "customer_id") -> tuple[DataFrame, DataFrame]:
@@ -167,17 +183,21 @@ def _fit_kind(kind: str, train: DataFrame):
     return M.fit(kind, train, FEATURES, COMPARE_FOREST, COMPARE_BOOST)
 
 
+def _folds(spark: SparkSession, train: DataFrame) -> DataFrame:
+    folds = train.join(assign_folds(spark, train, "CustomerID", FOLDS), "CustomerID")
+    return stage(M.by_key(folds, "CustomerID"), spark, "cv-folds")
+
+
 def _cv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
         frame = model_frame(spark, data_dir)
         train = _part(frame, "train")
-        folds = stage(train.join(assign_folds(spark, train, "CustomerID", FOLDS), "CustomerID"), spark, "cv-folds")
+        folds = _folds(spark, train)
 
         def task(kind: str, fold: int):
             def run():
-                _, score = _fit_kind(kind, folds.where(F.col("Fold") != fold))
-                held = score(folds.where(F.col("Fold") == fold))
-                r = M.regression_metrics(held).first()
+                model = _fit_kind(kind, folds.where(F.col("Fold") != fold))
+                r = M.regression_metrics(model.transform(folds.where(F.col("Fold") == fold))).first()
                 return (kind, fold, int(r["Rows"]), r["R2"])
             return run
 
@@ -197,24 +217,15 @@ def _compare_model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
     return artifacts.artifact_path(spark, data_dir, "models/compare-" + kind.lower().replace(" ", "_"))
 
 
-def _compare_scores(spark: SparkSession, data_dir: str) -> dict:
-    """Fit (or reload) the three compared models; return kind -> scoring function."""
-    frame = model_frame(spark, data_dir)
-    train = _part(frame, "train")
-    out = {}
+def _compared_models(spark: SparkSession, data_dir: str) -> dict[str, PipelineModel]:
+    """The three compared models by kind, fitted on the training part unless saved."""
+    train = _part(model_frame(spark, data_dir), "train")
 
     def task(kind: str):
-        def run():
-            model = artifacts.model(spark, _compare_model_path(spark, data_dir, kind), lambda: _fit_kind(kind, train)[0])
-            if kind == M.LINEAR:
-                return kind, model, (lambda df, m=model: m.transform(
-                    standardize(df, FEATURES, keep=[c for c in df.columns if c not in FEATURES], stats_from=train)))
-            return kind, model, model.transform
-        return run
+        path = _compare_model_path(spark, data_dir, kind)
+        return lambda: artifacts.model(spark, path, lambda: _fit_kind(kind, train))
 
-    for kind, model, score in M.run_parallel([task(k) for k in M.MODEL_ORDER], workers=3):
-        out[kind] = (model, score)
-    return out
+    return dict(zip(M.MODEL_ORDER, M.run_parallel([task(k) for k in M.MODEL_ORDER], workers=3)))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,13 +233,13 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build() -> DataFrame:
         test = _part(model_frame(spark, data_dir), "test")
-        fitted = _compare_scores(spark, data_dir)
+        fitted = _compared_models(spark, data_dir)
         cv = {}
         for r in _cv_table(spark, data_dir).collect():
             cv.setdefault(r["Model"], []).append(r["R2"])
         rows = []
         for kind in M.MODEL_ORDER:
-            r = M.regression_metrics(fitted[kind][1](test)).first()
+            r = M.regression_metrics(fitted[kind].transform(test)).first()
             scores = [x for x in cv.get(kind, []) if x is not None]
             rows.append((
                 kind, r["RMSE"], r["MAE"], r["R2"],
@@ -250,10 +261,10 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances of the compared forest and boosted model, ranked per model."""
-    fitted = _compare_scores(spark, data_dir)
+    fitted = _compared_models(spark, data_dir)
     rows = []
     for kind in (M.FOREST, M.BOOSTED):
-        imp = M.importances(fitted[kind][0], FEATURES)
+        imp = M.importances(fitted[kind], FEATURES)
         ranked = sorted(range(len(imp)), key=lambda i: (-imp[i][1], i))
         for rank, i in enumerate(ranked, start=1):
             rows.append((kind, imp[i][0], imp[i][1], rank))
@@ -263,9 +274,9 @@ def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-part predictions of every compared model beside the actual value."""
     test = _part(model_frame(spark, data_dir), "test")
-    fitted = _compare_scores(spark, data_dir)
+    fitted = _compared_models(spark, data_dir)
     parts = [
-        fitted[kind][1](test).select(F.lit(kind).alias("Model"), "CustomerID",
+        fitted[kind].transform(test).select(F.lit(kind).alias("Model"), "CustomerID",
                                      F.col("label").alias("Actual"), F.col("prediction").alias("Predicted"))
         for kind in M.MODEL_ORDER
     ]

@@ -26,9 +26,8 @@ from clvkit.operators.features import add_orders_per_year
 from clvkit.operators.sampling import holdout_split
 from clvkit.plans import artifacts, common
 from clvkit.plans.scoring import export_report
-from clvkit.sources.model_store import save_model
 from clvkit.sources.schemas import FS10, SNAPSHOT_FEATURES
-from clvkit.sources.sinks import write_and_read, write_table
+from clvkit.sources.sinks import read_newest, write_and_read, write_table
 from clvkit.workspace import stage
 
 
@@ -97,11 +96,11 @@ def _fit_score_tier(spark: SparkSession, rows: DataFrame, key: str, features: li
                     model_path: str):
     with step("split"):
         split = holdout_split(spark, rows, key, cfg.test_size, cfg.random_state)
-        frame = stage(rows.select(key, *[F.col(c).cast("double").alias(c) for c in features],
-                                  F.col("CLV").alias("label")).join(split, key), spark, "pipeline-frame")
+        labelled = rows.select(key, *[F.col(c).cast("double").alias(c) for c in features], F.col("CLV").alias("label"))
+        frame = stage(M.by_key(labelled.join(split, key), key), spark, "pipeline-frame")
     with step("train"):
         model = artifacts.model(
-            spark, model_path, lambda: M.fit(M.BOOSTED, frame.where(F.col("Split") == "train"), features, boost=cfg.boost)[0]
+            spark, model_path, lambda: M.fit(M.BOOSTED, frame.where(F.col("Split") == "train"), features, boost=cfg.boost)
         )
     with step("evaluate"):
         scored = model.transform(frame)
@@ -151,12 +150,12 @@ def run_full_clv(spark: SparkSession, data_dir: str, config: dict | None = None,
 
 def _remember(spark: SparkSession, data_dir: str, out: DataFrame, facts: dict) -> None:
     path = artifacts.artifact_path(spark, data_dir, "full_run")
-    out.write.mode("overwrite").parquet(f"{path}/detail")
+    write_table(out, f"{path}/detail")
+    write_table(facts["scores"], f"{path}/scores")
     rows = [("customers", float(facts["customers"]), None), ("test_r2", facts["test_r2"], None),
             ("test_rmse", facts["test_rmse"], None), ("detail_path", None, facts["detail_path"]),
             ("summary_path", None, facts["summary_path"])]
-    spark.createDataFrame(rows, "name string, num double, text string").write.mode("overwrite").parquet(f"{path}/facts")
-    facts["scores"].write.mode("overwrite").parquet(f"{path}/scores")
+    write_table(spark.createDataFrame(rows, "name string, num double, text string"), f"{path}/facts")
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,19 +165,17 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     runs it first.
     """
     path = artifacts.artifact_path(spark, data_dir, "full_run")
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/facts/_SUCCESS")
-    if not p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p):
+    if read_newest(spark, f"{path}/facts") is None:
         run_full_clv(spark, data_dir)
-    detail = spark.read.parquet(f"{path}/detail")
-    facts = {r["name"]: r for r in spark.read.parquet(f"{path}/facts").collect()}
+    detail = read_newest(spark, f"{path}/detail")
+    facts = {r["name"]: r for r in read_newest(spark, f"{path}/facts").collect()}
     s = lambda x: None if x is None else str(x)
     rows = [
         ("run", "customers_processed", s(int(facts["customers"]["num"]))),
         ("model", "test_r2", s(facts["test_r2"]["num"])),
         ("model", "test_rmse", s(facts["test_rmse"]["num"])),
     ]
-    for r in spark.read.parquet(f"{path}/scores").where(F.col("Rank") <= 3).orderBy("Rank").collect():
+    for r in read_newest(spark, f"{path}/scores").where(F.col("Rank") <= 3).orderBy("Rank").collect():
         rows.append(("top_features", f"rank_{r['Rank']}", f"{r['Feature']}={r['Score']}"))
     v = F.col("Predicted_CLV")
     from clvkit.operators.quantiles import exact_quantiles

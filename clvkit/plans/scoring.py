@@ -10,6 +10,7 @@ from clvkit.operators import scores as score_ops
 from clvkit.operators import segments
 from clvkit.operators.quantiles import approx_quantiles, exact_quantiles
 from clvkit.plans import common
+from clvkit.plans.current import merge_into_current
 from clvkit.sources.sinks import write_and_read, write_table
 from clvkit.workspace import stage
 
@@ -21,10 +22,9 @@ def run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all scoring output into the current-score table, newest run wins."""
-    from clvkit.plans.current import merge_into_current
-
     path = common.out_path(spark, data_dir, "current_scores")
-    return merge_into_current(spark, path, common.scores(spark, data_dir), "scores")
+    merged = merge_into_current(spark, path, common.scores(spark, data_dir), score_ops.current_order())
+    return score_ops.current_scores(merged)
 
 
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,12 +137,9 @@ def export_report(spark: SparkSession, root: str, segs: DataFrame, stamp: str,
                   customer: str = "CustomerID", value: str = "Predicted_CLV",
                   tier: str = "CLV_Segment") -> tuple[str, str]:
     """Write detail rows and the rounded tier summary under one stamp."""
-    detail_path = f"{root}/{stamp}/clv_analysis_results"
-    summary_path = f"{root}/{stamp}/clv_summary_report"
-    detail = write_and_read(spark, segs.select(customer, value, tier), detail_path)
-    stats = segments.segment_stats(detail, [], value, tier)
-    write_table(segments.rounded_stats(stats), summary_path)
-    return detail_path, summary_path
+    detail_path = write_table(segs.select(customer, value, tier), f"{root}/{stamp}/clv_analysis_results")
+    stats = segments.segment_stats(spark.read.parquet(detail_path), [], value, tier)
+    return detail_path, write_table(segments.rounded_stats(stats), f"{root}/{stamp}/clv_summary_report")
 
 
 # ---- value clusters ----------------------------------------------------------

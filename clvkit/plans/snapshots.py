@@ -11,6 +11,7 @@ from clvkit.operators import selection
 from clvkit.operators.features import INF, clv_formula, repair_infinite
 from clvkit.operators.quantiles import exact_quantiles
 from clvkit.plans import common
+from clvkit.plans.current import merge_into_current
 from clvkit.sources.schemas import CUSTOMER_SNAPSHOTS, SNAPSHOT_FEATURES
 from clvkit.workspace import stage
 
@@ -19,10 +20,8 @@ K_BEST = 5
 
 def upsert_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all extracts into the current table of each customer's latest extract."""
-    from clvkit.plans.current import merge_into_current
-
     path = common.out_path(spark, data_dir, "current_snapshots")
-    return merge_into_current(spark, path, common.snapshots(spark, data_dir), "snapshots")
+    return merge_into_current(spark, path, common.snapshots(spark, data_dir), common.snapshot_order())
 
 
 def label_snapshots(latest: DataFrame) -> DataFrame:

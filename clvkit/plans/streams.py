@@ -11,9 +11,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clvkit.operators.scores import current_order
 from clvkit.plans import common
+from clvkit.plans.modelling import saved_model, value_model_path
+from clvkit.sources.sinks import newest_version
 from clvkit.sources.tables import table_path
 from clvkit.streaming import jobs
+from clvkit.streaming.sources import table_stream
 
 
 def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -45,22 +49,16 @@ def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current score per customer while scoring output streams in."""
     out, ckpt = _paths(spark, data_dir, "current_scores")
-    from clvkit.streaming.sources import table_stream
-
-    jobs.start_log(spark, table_stream(spark, table_path(data_dir, "value_scores"), "value_scores"), out, ckpt)
-    return jobs.current_scores_from_log(spark, out)
+    jobs.start_latest(table_stream(spark, table_path(data_dir, "value_scores"), "value_scores"), out, ckpt, current_order())
+    return jobs.streamed_scores(spark, out)
 
 
 def stream_score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score extracts as they arrive; keep each customer's latest prediction."""
-    from clvkit.plans.modelling import _value_model, value_model_path
-    from clvkit.sources.model_store import load_model
-
-    _value_model(spark, data_dir)
-    path = value_model_path(spark, data_dir)
-    model, features = load_model(path)
+    model, features = saved_model(spark, data_dir)
     # Another model scores all extracts again, so no prediction of an older one stays.
-    out, ckpt = _paths(spark, data_dir, f"score_snapshots-{hashlib.sha1(path.encode()).hexdigest()[:10]}")
+    version = newest_version(spark, value_model_path(spark, data_dir))
+    out, ckpt = _paths(spark, data_dir, f"score_snapshots-{hashlib.sha1(version.encode()).hexdigest()[:10]}")
     stream = jobs.scored_extract_stream(spark, table_path(data_dir, "customer_snapshots"), model, features)
-    jobs.start_log(spark, stream, out, ckpt)
-    return jobs.current_predictions_from_log(spark, out)
+    jobs.start_latest(stream, out, ckpt, common.snapshot_order())
+    return jobs.streamed_predictions(spark, out)

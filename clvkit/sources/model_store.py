@@ -2,7 +2,8 @@
 
 A saved model is a ``PipelineModel`` whose first stage assembles the feature
 vector; that stage records the feature names in training order, so the list
-travels with the model and cannot drift from it.
+travels with the model and cannot drift from it.  Models are kept in versions,
+as tables are: the newest one that was saved completely counts.
 """
 
 from __future__ import annotations
@@ -10,12 +11,18 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from clvkit.sources.sinks import newest_version, next_version
 from clvkit.sources.tables import require_columns
+from clvkit.workspace import hadoop_path
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Save ``model`` to ``path``, replacing an earlier model saved there."""
-    model.write().overwrite().save(path)
+    """Save ``model`` at ``path``, where it takes the place of an earlier model."""
+    spark = SparkSession.active()
+    folder = next_version(spark, path)
+    model.save(folder)
+    system, done = hadoop_path(spark, folder + "/_SUCCESS")
+    system.create(done).close()
     return path
 
 
@@ -23,16 +30,17 @@ def model_features(model: PipelineModel) -> list[str]:
     return list(model.stages[0].getInputCols())
 
 
-def load_model(path: str) -> tuple[PipelineModel, list[str]]:
-    """Load a saved model and its ordered feature list."""
-    model = PipelineModel.load(path)
-    return model, model_features(model)
+def model_exists(spark: SparkSession, path: str) -> bool:
+    return newest_version(spark, path) is not None
 
 
-def model_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/metadata/_SUCCESS")
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+def load_model(path: str) -> tuple[PipelineModel, list[str]]:
+    """Load the model saved at ``path`` and its ordered feature list; fail when there is none."""
+    folder = newest_version(SparkSession.active(), path)
+    if folder is None:
+        raise FileNotFoundError(f"no value model is saved at {path}")
+    model = PipelineModel.load(folder)
+    return model, model_features(model)
 
 
 def predict(model: PipelineModel, features: list[str], df: DataFrame, key: str, out: str = "Predicted_CLV") -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,9 +16,10 @@ from clvkit.operators.cleaning import (
     finish_audit,
     quarantined_from_annotated,
 )
-from clvkit.operators.features import add_rfm
+from clvkit.operators.features import add_rfm, merge_parts, rollup_parts
 from clvkit.operators.latest import latest_per_key
 from clvkit.operators.scores import current_scores
+from clvkit.sources.sinks import finished_versions, read_newest, write_table
 from clvkit.streaming.sources import table_stream
 
 
@@ -71,73 +74,69 @@ def start_cleaning_audit(spark: SparkSession, source: str, out: str, checkpoint:
     counts = annotate_lines(table_stream(spark, source, "invoice_lines", max_files_per_trigger)).agg(*audit_aggregates())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out)
+        write_table(batch, out, number=batch_id)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(_trigger(writer, once, interval).start(), once)
 
 
 def current_audit(spark: SparkSession, out: str) -> DataFrame:
-    """The newest audit snapshot (a replayed batch wrote an identical row)."""
-    snaps = spark.read.parquet(out)
-    newest = snaps.agg(F.max("batch_id").alias("_b"))
-    return finish_audit(snaps.join(newest, F.col("batch_id") == F.col("_b")).limit(1))
+    """The newest audit."""
+    return finish_audit(read_newest(spark, out))
 
 
-def start_customer_features(spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = True,
-                            max_files_per_trigger: int | None = None, interval: str | None = None) -> StreamingQuery:
-    """Per-batch partial aggregates of cleaned lines per (customer, invoice).
+def _merge_each_batch(stream: DataFrame, out: str, checkpoint: str, merge: Callable[[DataFrame], DataFrame],
+                      once: bool, interval: str | None) -> StreamingQuery:
+    """Keep the table at ``out`` as ``merge`` of its rows and every batch of the stream.
 
-    No unbounded streaming state is kept: each micro-batch appends its partial
-    sums, counts and time range with its batch id; ``stream_features`` merges
-    them.  A replayed batch appends identical rows, removed on read.
+    A version carries the number of the batch it ends with, so a batch that is
+    repeated after a stop is not merged twice.
     """
-    clean = cleaned_from_annotated(annotate_lines(table_stream(spark, source, "invoice_lines", max_files_per_trigger)))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("CustomerID", "Invoice").agg(
-            F.sum(money(F.col("TotalAmount"))).alias("_amount"),
-            F.sum(F.when(money(F.col("TotalAmount")).isNull(), F.col("TotalAmount"))).alias("_large"),
-            F.count(F.lit(1)).alias("_lines"),
-            F.min("InvoiceDate").alias("_first"),
-            F.max("InvoiceDate").alias("_last"),
-        )
-        partial.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out)
-
-    writer = clean.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+        spark = batch.sparkSession
+        done = finished_versions(spark, out)
+        if done and done[-1][0] >= batch_id:
+            return
+        rows = spark.read.parquet(done[-1][2]).unionByName(batch) if done else batch
+        write_table(merge(rows), out, number=batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(_trigger(writer, once, interval).start(), once)
 
 
-def stream_features(spark: SparkSession, out: str) -> DataFrame:
-    """Customer features from the partial aggregates written so far."""
-    parts = spark.read.parquet(out).distinct()
-    per_invoice = parts.groupBy("CustomerID", "Invoice").agg(
-        F.sum("_amount").alias("_amount"), F.sum("_large").alias("_large"), F.sum("_lines").alias("_lines"),
-        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
-    )
-    rollup = per_invoice.groupBy("CustomerID").agg(
-        F.sum("_amount").alias("_amount"), F.sum("_large").alias("_large"),
-        F.sum("_lines").alias("TotalTransactions"),
-        F.count("Invoice").alias("NumberOfOrders"),
-        F.min("_first").alias("FirstPurchase"),
-        F.max("_last").alias("LastPurchase"),
+def start_customer_features(spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = True,
+                            max_files_per_trigger: int | None = None, interval: str | None = None) -> StreamingQuery:
+    """Sums, counts and times per customer and invoice, kept current while lines stream in.
+
+    Tables are read back by ``stream_features``.  The state is a table with a
+    row per invoice; no streaming state grows with the input.
+    """
+    lines = cleaned_from_annotated(annotate_lines(table_stream(spark, source, "invoice_lines", max_files_per_trigger)))
+    parts = lines.select(
+        "CustomerID", "Invoice", money(F.col("TotalAmount")).alias("_amount"),
+        F.when(money(F.col("TotalAmount")).isNull(), F.col("TotalAmount")).alias("_large"), F.lit(1).cast("long").alias("_lines"),
+        F.col("InvoiceDate").alias("_first"), F.col("InvoiceDate").alias("_last"),
     )
-    return add_rfm(rollup)
+    return _merge_each_batch(parts, out, checkpoint, lambda rows: merge_parts(rows, "CustomerID"), once, interval)
+
+
+def stream_features(spark: SparkSession, out: str) -> DataFrame:
+    """Customer features from all lines merged so far."""
+    return add_rfm(rollup_parts(read_newest(spark, out), "CustomerID"))
 
 
 # ---- scores and extracts --------------------------------------------------------
 
 
-def start_log(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, once: bool = True,
-              interval: str | None = None) -> StreamingQuery:
-    """Append a stream to an exactly-once Parquet log."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _run(_trigger(writer, once, interval).start(out), once)
+def start_latest(stream: DataFrame, out: str, checkpoint: str, order: list[Column], once: bool = True,
+                 interval: str | None = None) -> StreamingQuery:
+    """Keep each customer's greatest row under ``order`` while rows stream in."""
+    return _merge_each_batch(stream, out, checkpoint, lambda rows: latest_per_key(rows, ["customer_id"], order), once, interval)
 
 
-def current_scores_from_log(spark: SparkSession, out: str) -> DataFrame:
-    """Each customer's current score from a value-score log."""
-    return current_scores(spark.read.parquet(out))
+def streamed_scores(spark: SparkSession, out: str) -> DataFrame:
+    """Each customer's current score from a table kept by ``start_latest``."""
+    return current_scores(read_newest(spark, out))
 
 
 def scored_extract_stream(spark: SparkSession, source: str, model, features: list[str],
@@ -161,11 +160,8 @@ def scored_extract_stream(spark: SparkSession, source: str, model, features: lis
     return scored.unionByName(rejected)
 
 
-def current_predictions_from_log(spark: SparkSession, out: str) -> DataFrame:
-    """Prediction from each customer's latest extract; unscorable latest: no row."""
-    from clvkit.plans.common import snapshot_order
-
-    latest = latest_per_key(spark.read.parquet(out), ["customer_id"], snapshot_order())
-    return latest.where(F.col("Predicted_CLV").isNotNull()).select(
+def streamed_predictions(spark: SparkSession, out: str) -> DataFrame:
+    """Prediction from each customer's latest extract; none if that one can't be scored."""
+    return read_newest(spark, out).where(F.col("Predicted_CLV").isNotNull()).select(
         F.col("customer_id").alias("CustomerID"), "Predicted_CLV"
     )

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clvkit.sources.schemas import TABLE_SCHEMAS
+from clvkit.workspace import hadoop_path
 
 
 def table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -18,7 +17,8 @@ def table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(os.path.abspath(path))
+    system, full = hadoop_path(spark, path)
+    if system.exists(full) and system.getFileStatus(full).isFile():
+        reader = reader.option("pathGlobFilter", full.getName())
+        path = full.getParent().toString()
     return reader.parquet(path)

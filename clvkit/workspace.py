@@ -43,7 +43,7 @@ def workspace_root(spark: SparkSession) -> str:
     return checkpoint.rstrip("/") + "/clvkit"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The file system of ``path`` and its full path there."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = found.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -61,7 +61,7 @@ def dataset_key(spark: SparkSession, data_dir: str) -> str:
     It changes when a file below the folder is added, removed or rewritten, so
     models and tables derived from one version are never reused for another.
     """
-    system, path = _hadoop_path(spark, data_dir)
+    system, path = hadoop_path(spark, data_dir)
     files = []
     if system.exists(path):
         found = system.listFiles(path, True)
@@ -82,7 +82,7 @@ def state_dir(spark: SparkSession, data_dir: str) -> str:
     It depends on the folder's full path alone, so merges and streams carry on
     when new files land.
     """
-    return f"{workspace_root(spark)}/{_folder_name(str(_hadoop_path(spark, data_dir)[1]))}"
+    return f"{workspace_root(spark)}/{_folder_name(str(hadoop_path(spark, data_dir)[1]))}"
 
 
 def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:

@@ -23,16 +23,16 @@ def planted(spark):
 
 
 def test_linear_model_recovers_coefficients(planted):
-    model, score = M.fit(M.LINEAR, planted, ["x1", "x2", "x3"])
+    model = M.fit(M.LINEAR, planted, ["x1", "x2", "x3"])
     pdf = planted.toPandas()
     X = np.column_stack([np.ones(len(pdf)), pdf.x1, pdf.x2, pdf.x3])
     beta, *_ = np.linalg.lstsq(X, pdf.label.to_numpy(), rcond=None)
-    preds = score(planted).orderBy(F.col("CustomerID").cast("int")).select("prediction").toPandas().prediction
+    preds = model.transform(planted).orderBy(F.col("CustomerID").cast("int")).select("prediction").toPandas().prediction
     assert np.allclose(preds.to_numpy(), X @ beta, atol=1e-6)
 
 
 def test_saved_model_predicts_identically(spark, planted):
-    model, _ = M.fit(M.BOOSTED, planted, ["x1", "x2", "x3"], boost=M.BoostParams(trees=5, max_depth=3))
+    model = M.fit(M.BOOSTED, planted, ["x1", "x2", "x3"], boost=M.BoostParams(trees=5, max_depth=3))
     path = tempfile.mkdtemp(prefix="clvkit-model-") + "/value_model"
     save_model(model, path)
     loaded, features = load_model(path)
@@ -48,15 +48,15 @@ def test_saved_model_predicts_identically(spark, planted):
 
 def test_tree_models_beat_the_mean(planted):
     for kind in (M.FOREST, M.BOOSTED):
-        model, score = M.fit(kind, planted, ["x1", "x2", "x3"], M.ForestParams(trees=10),
+        model = M.fit(kind, planted, ["x1", "x2", "x3"], M.ForestParams(trees=10),
                              M.BoostParams(trees=10, max_depth=3))
-        assert M.regression_metrics(score(planted)).first().R2 > 0.5
+        assert M.regression_metrics(model.transform(planted)).first().R2 > 0.5
         imp = M.importances(model, ["x1", "x2", "x3"])
         assert sum(v for _, v in imp) == pytest.approx(1.0)
 
 
 def test_scoring_without_ids_numbers_rows(spark, planted):
-    model, _ = M.fit(M.BOOSTED, planted, ["x1", "x2", "x3"], boost=M.BoostParams(trees=3, max_depth=2))
+    model = M.fit(M.BOOSTED, planted, ["x1", "x2", "x3"], boost=M.BoostParams(trees=3, max_depth=2))
     extracts = planted.drop("CustomerID", "label")
     scored, unscored = score_extracts(model, ["x1", "x2", "x3"], extracts)
     ids = sorted(r.CustomerID for r in scored.collect())

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clvkit.operators import cleaning, features
-from clvkit.operators.scores import current_scores
+from clvkit.operators.scores import current_order, current_scores
 from clvkit.sources.tables import read_invoice_lines, read_scores
 from clvkit.streaming import jobs
 from tests.compare import assert_same_rows
@@ -74,7 +74,7 @@ def test_current_scores_stream_equals_merge(spark, odd_dir, scratch):
     out, ckpt = os.path.join(scratch, "scores"), os.path.join(scratch, "scores_ck")
     from clvkit.streaming.sources import table_stream
 
-    jobs.start_log(spark, table_stream(spark, landing, "value_scores", 1), out, ckpt)
-    got = jobs.current_scores_from_log(spark, out).collect()
+    jobs.start_latest(table_stream(spark, landing, "value_scores", 1), out, ckpt, current_order())
+    got = jobs.streamed_scores(spark, out).collect()
     want = current_scores(read_scores(spark, src)).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in want], "current scores")
