@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clvkit.functions import exact_mean, exact_sum, money, round_half_even
@@ -331,6 +331,32 @@ def segment_histogram_shared(
     return _histogram(vals, keys, [*keys, tier], value, bins)
 
 
+def run_order(segs: DataFrame, run: str = "run_id") -> DataFrame:
+    """``run`` and ``PreviousRun`` for every run but the first; one row per run."""
+    runs = segs.select(run).distinct()
+    return runs.withColumn("PreviousRun", F.lag(run).over(Window.orderBy(run))).where(F.col("PreviousRun").isNotNull())
+
+
+def value_drift(
+    segs: DataFrame,
+    run: str = "run_id",
+    customer: str = "CustomerID",
+    value: str = "Predicted_CLV",
+    tier: str = "CLV_Segment",
+) -> DataFrame:
+    """Value and tier of every customer scored in two consecutive runs, and whether the value falls."""
+    order = broadcast_if_small(run_order(segs, run), segs.sparkSession, "run-order")
+    now = segs.select(run, customer, value, F.col(tier).alias("ToSegment")).join(order, run)
+    before = segs.select(
+        F.col(run).alias("PreviousRun"), customer, F.col(value).alias("PreviousCLV"), F.col(tier).alias("FromSegment")
+    )
+    change = F.col(value) - F.col("PreviousCLV")
+    return now.join(before, ["PreviousRun", customer]).withColumn("Change", F.when(~F.isnan(change), change)).select(
+        run, "PreviousRun", customer, "PreviousCLV", value, "Change", "FromSegment", "ToSegment",
+        F.coalesce(F.col("Change") < 0, F.lit(False)).alias("Falling"),
+    )
+
+
 def tier_migration(
     segs: DataFrame,
     run: str = "run_id",
@@ -339,16 +365,8 @@ def tier_migration(
 ) -> DataFrame:
     """Customers moving between tiers from each run to the next, all 9 pairs."""
     spark = segs.sparkSession
-    runs = segs.select(run).distinct()
-    # One row per run: the run list is tiny next to the scored rows.
-    ordered = runs.withColumn("PreviousRun", F.lag(run).over(_run_window(run))).where(
-        F.col("PreviousRun").isNotNull()
-    )
-    cur = segs.select(run, customer, F.col(tier).alias("ToSegment")).join(F.broadcast(ordered), run)
-    prev = segs.select(
-        F.col(run).alias("PreviousRun"), customer, F.col(tier).alias("FromSegment")
-    )
-    moved = cur.join(prev, ["PreviousRun", customer]).groupBy(run, "FromSegment", "ToSegment").agg(
+    ordered = run_order(segs, run)
+    moved = value_drift(segs, run, customer, tier=tier).groupBy(run, "FromSegment", "ToSegment").agg(
         F.count(F.lit(1)).alias("Count")
     )
     tiers = spark.createDataFrame([(t,) for t in TIERS], "t string")
@@ -363,12 +381,6 @@ def tier_migration(
     )
 
 
-def _run_window(run: str):
-    from pyspark.sql import Window
-
-    return Window.orderBy(run)
-
-
 def tier_revenue(segs: DataFrame, clean: DataFrame, tier: str = "CLV_Segment") -> DataFrame:
     """Actual cleaned spend of each tier's customers.
 

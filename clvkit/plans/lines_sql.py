@@ -163,3 +163,18 @@ SELECT Segment, count(*) AS Customer_Count, count(*) / any_value(n) * 100.0 AS P
        CAST(sum(CAST(CLV AS DECIMAL(38,10))) AS DOUBLE) / any_value(s) * 100.0 AS CLV_Contribution
 FROM t, tot GROUP BY Segment
 """
+
+# Customer features as they stood at each quarter end of 2024.
+CUSTOMER_FEATURES_AS_OF = f"""
+WITH dates AS (SELECT CAST(d AS DATE) AS "AsOf", CAST(d AS DATE) + INTERVAL 1 DAY AS r
+               FROM (VALUES ('2024-03-31'), ('2024-06-30'), ('2024-09-30'), ('2024-12-31')) t(d)),
+cust AS (
+  SELECT "AsOf", r, CustomerID, CAST(sum(CAST(TotalAmount AS DECIMAL(38,10))) AS DOUBLE) AS spend, count(*) AS lines,
+         count(DISTINCT Invoice) AS orders, max(InvoiceDate) AS last_t,
+         (epoch_us(max(InvoiceDate)) - epoch_us(min(InvoiceDate))) // 86400000000 + 1 AS tenure
+  FROM ({CLEAN_INVOICE_LINES}) c JOIN dates ON InvoiceDate < r GROUP BY "AsOf", r, CustomerID)
+SELECT "AsOf", CustomerID, spend AS TotalPurchaseAmount, spend / lines AS AvgOrderValue, lines AS TotalTransactions,
+       orders AS NumberOfOrders, (epoch_us(r) - epoch_us(last_t)) // 86400000000 AS Recency, tenure AS Tenure,
+       orders / tenure AS Frequency, tenure / greatest(orders, 1) AS AvgDaysBetweenOrders, spend AS MonetaryValue
+FROM cust
+"""

@@ -16,13 +16,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clvkit.functions import is_finite
 from clvkit.operators import models as M
+from clvkit.operators.quantiles import exact_quantiles
+from clvkit.operators.rowindex import with_row_index
 from clvkit.operators.sampling import assign_folds, holdout_split as split_rows
 from clvkit.operators.selection import standardize
 from clvkit.plans import artifacts, common
-from clvkit.sources.model_store import load_model, predict
-from clvkit.sources.schemas import FEATURE_TO_SNAPSHOT, FS5
+from clvkit.sources.model_store import load_model, save_model, score_rows
+from clvkit.sources.schemas import FS5
 from clvkit.sources.sinks import write_and_read, write_table
 from clvkit.sources.tables import require_columns
 from clvkit.workspace import stage
@@ -154,25 +155,15 @@ def batch_score_snapshots(spark: SparkSession, data_dir: str, model_path: str |
     return write_and_read(spark, scores, out)
 
 
-def score_extracts(model, features: list[str], extracts: DataFrame, key: str = "customer_id") -> tuple[DataFrame, DataFrame]:
+def score_extracts(model: PipelineModel, features: list[str], extracts: DataFrame,
+                   key: str = "customer_id") -> tuple[DataFrame, DataFrame]:
     """``(predictions, unscored rows)`` for customer extracts.
 
     Without a customer id column the rows are numbered 0..n-1 first.
     """
     if key not in extracts.columns:
-        from clvkit.operators.rowindex import with_row_index
-
         extracts = with_row_index(extracts.sparkSession, extracts, key)
-    source = {f: f if f in extracts.columns else FEATURE_TO_SNAPSHOT.get(f, f) for f in features}
-    missing = [f for f, c in source.items() if c not in extracts.columns]
-    if missing:
-        raise ValueError(f"scoring input lacks model features {missing}")
-    mapped = extracts.select(key, *[F.col(source[f]).cast("double").alias(f) for f in features])
-    ok = F.lit(True)
-    for f in features:
-        ok = ok & is_finite(F.col(f))
-    scored = predict(model, features, mapped.where(ok), key)
-    unscored = extracts.join(mapped.where(~ok).select(key), key, "left_semi")
+    scored, unscored = score_rows(model, features, extracts)
     return scored.select(F.col(key).alias("CustomerID"), "Predicted_CLV"), unscored
 
 
@@ -285,6 +276,72 @@ def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return allp.crossJoin(F.broadcast(rng))
 
 
+# ---- tuning and prediction intervals -------------------------------------------
+
+#: Trees and learning rate of each candidate, in order of preference on ties.
+CANDIDATES = ((100, 0.3), (100, 0.1), (200, 0.1))
+INTERVAL_SHARE = 0.9
+
+
+def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
+    return artifacts.artifact_path(spark, data_dir, "models/tuned")
+
+
+def tune_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the boosted model's candidate settings, refit the best and save it."""
+    settings = [M.BoostParams(trees=trees, max_depth=6, learning_rate=rate) for trees, rate in CANDIDATES]
+
+    def build() -> DataFrame:
+        folds = _folds(spark, _part(model_frame(spark, data_dir), "train"))
+
+        def task(boost: M.BoostParams, fold: int):
+            def run():
+                model = M.fit(M.BOOSTED, folds.where(F.col("Fold") != fold), FEATURES, boost=boost)
+                return M.regression_metrics(model.transform(folds.where(F.col("Fold") == fold))).first()["R2"]
+            return run
+
+        r2 = M.run_parallel([task(b, f) for b in settings for f in range(1, FOLDS + 1)], workers=6)
+        per = [[x for x in r2[i * FOLDS : (i + 1) * FOLDS] if x is not None] for i in range(len(settings))]
+        means = [statistics.fmean(p) if p else None for p in per]
+        best = max(range(len(settings)), key=lambda i: (float("-inf") if means[i] is None else means[i], -i))
+        rows = [(i + 1, b.trees, b.learning_rate, means[i], statistics.pstdev(per[i]) if per[i] else None, i == best)
+                for i, b in enumerate(settings)]
+        return spark.createDataFrame(
+            rows, "Setting int, Trees int, LearningRate double, CVMean double, CVStd double, Chosen boolean"
+        )
+
+    table = artifacts.table(spark, data_dir, "tuning", build)
+    best = settings[table.where("Chosen").first()["Setting"] - 1]
+    train = _part(model_frame(spark, data_dir), "train")
+    save_model(M.fit(M.BOOSTED, train, FEATURES, boost=best), tuned_model_path(spark, data_dir))
+    return table
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's predicted value with a 90% prediction interval.
+
+    A second model leaves out one fold of the training part.  Its errors there,
+    relative to the size of the prediction, are those of unseen customers; their
+    90% quantile sets the width of all intervals.  Test customers play no part.
+    """
+    frame = model_frame(spark, data_dir)
+    folds = _folds(spark, _part(frame, "train"))
+    rest = artifacts.model(
+        spark, artifacts.artifact_path(spark, data_dir, "models/interval-errors"),
+        lambda: M.fit(M.BOOSTED, folds.where("Fold != 1"), FEATURES, boost=VALUE_MODEL),
+    )
+    unseen = stage(rest.transform(folds.where("Fold = 1")).select("label", "prediction"), spark, "interval-errors")
+    typical = exact_quantiles(folds.select(F.abs("label").alias("size")), [], "size", [0.5], ["_typical"])
+    scale = F.abs("prediction") + F.col("_typical") + F.lit(1.0)
+    errors = unseen.crossJoin(F.broadcast(typical)).select((F.abs(F.col("label") - F.col("prediction")) / scale).alias("error"))
+    width = exact_quantiles(errors, [], "error", [INTERVAL_SHARE], ["_width"]).crossJoin(typical)
+    margin = F.col("_width") * scale
+    return _value_model(spark, data_dir).transform(frame).crossJoin(F.broadcast(width)).select(
+        "CustomerID", "Split", F.col("label").alias("Actual"), F.col("prediction").alias("Predicted"),
+        (F.col("prediction") - margin).alias("Lower"), (F.col("prediction") + margin).alias("Upper"),
+    )
+
+
 # ---- feature selection stage ---------------------------------------------------
 
 

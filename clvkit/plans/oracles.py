@@ -44,6 +44,9 @@ ORACLES = {
     "segment_box_stats": scoring_sql.SEGMENT_BOX_STATS,
     "segment_histogram_local": scoring_sql.SEGMENT_HISTOGRAM_LOCAL,
     "segment_histogram_shared": scoring_sql.SEGMENT_HISTOGRAM_SHARED,
+    "customer_features_as_of": lines_sql.CUSTOMER_FEATURES_AS_OF,
+    "customer_value_drift": scoring_sql.CUSTOMER_VALUE_DRIFT,
+    "backtest_scoring_runs": scoring_sql.BACKTEST_SCORING_RUNS,
     "tier_migration": scoring_sql.TIER_MIGRATION,
     "tier_revenue_from_lines": scoring_sql.TIER_REVENUE_FROM_LINES,
     "export_tier_report": scoring_sql.EXPORT_TIER_REPORT,

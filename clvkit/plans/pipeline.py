@@ -16,16 +16,18 @@ import datetime as _dt
 import hashlib
 from dataclasses import dataclass, field, fields, replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvkit.functions import is_finite
 from clvkit.operators import models as M
 from clvkit.operators import segments, selection
-from clvkit.operators.features import add_orders_per_year
+from clvkit.operators.features import add_orders_per_year, label_customers
 from clvkit.operators.sampling import holdout_split
 from clvkit.plans import artifacts, common
 from clvkit.plans.scoring import export_report
+from clvkit.sources.model_store import score_rows
 from clvkit.sources.schemas import FS10, SNAPSHOT_FEATURES
 from clvkit.sources.sinks import read_newest, write_and_read, write_table
 from clvkit.workspace import stage
@@ -92,47 +94,55 @@ def choose_features(rows: DataFrame, candidates, target: str, k: int) -> tuple[l
     return [r["Feature"] for r in chosen], table
 
 
-def _fit_score_tier(spark: SparkSession, rows: DataFrame, key: str, features: list[str], cfg: PipelineConfig,
-                    model_path: str):
+def _fit(spark: SparkSession, rows: DataFrame, key: str, features: list[str], cfg: PipelineConfig,
+         model_path: str) -> tuple[PipelineModel, DataFrame]:
+    """The value model fitted on the training part of ``rows``, and the rows it came from."""
     with step("split"):
         split = holdout_split(spark, rows, key, cfg.test_size, cfg.random_state)
         labelled = rows.select(key, *[F.col(c).cast("double").alias(c) for c in features], F.col("CLV").alias("label"))
         frame = stage(M.by_key(labelled.join(split, key), key), spark, "pipeline-frame")
     with step("train"):
-        model = artifacts.model(
-            spark, model_path, lambda: M.fit(M.BOOSTED, frame.where(F.col("Split") == "train"), features, boost=cfg.boost)
-        )
+        train = frame.where(F.col("Split") == "train")
+        return artifacts.model(spark, model_path, lambda: M.fit(M.BOOSTED, train, features, boost=cfg.boost)), frame
+
+
+def _tiers(rows: DataFrame, cfg: PipelineConfig) -> DataFrame:
+    with step("segment"):
+        return segments.percentile_segments(rows, [], "Predicted_CLV", cfg.low_quantile, cfg.high_quantile)
+
+
+def _fit_score_tier(spark: SparkSession, rows: DataFrame, key: str, features: list[str], cfg: PipelineConfig,
+                    model_path: str):
+    model, frame = _fit(spark, rows, key, features, cfg, model_path)
     with step("evaluate"):
         scored = model.transform(frame)
         test = M.regression_metrics(scored.where(F.col("Split") == "test")).first()
-    with step("predict"):
-        preds = scored.select(key, F.col("prediction").alias("Predicted_CLV"))
-    with step("segment"):
-        tiers = segments.percentile_segments(preds, [], "Predicted_CLV", cfg.low_quantile, cfg.high_quantile)
-    return tiers.select(key, "Predicted_CLV", "CLV_Segment"), test
+    return _tiers(scored.select(key, F.col("prediction").alias("Predicted_CLV")), cfg), test
 
 
-def _run_full(spark: SparkSession, data_dir: str, cfg: PipelineConfig, stamp: str) -> tuple[DataFrame, dict]:
-    root = common.out_path(spark, data_dir, "pipeline")
+def _training_customers(spark: SparkSession, data_dir: str, cfg: PipelineConfig) -> tuple[DataFrame, list[str], DataFrame, str]:
+    """Labelled customers from raw lines, the chosen features, all scores and the model's place."""
     with step("load_and_clean"):
         lines = common.clean(spark, data_dir)
     with step("aggregate"):
-        from clvkit.operators.features import label_customers
-
         cust = common.customers_from_clean(spark, lines)
     with step("engineer"):
         eng = stage(add_orders_per_year(label_customers(cust)), spark, "pipeline-features")
     with step("select_features"):
         chosen, scores = choose_features(eng, FS10, "CLV", cfg.n_features)
-    out, test = _fit_score_tier(spark, eng, "CustomerID", chosen, cfg, artifacts.artifact_path(spark, data_dir, model_name("full-run", chosen, cfg)))
+    return eng, chosen, scores, artifacts.artifact_path(spark, data_dir, model_name("full-run", chosen, cfg))
+
+
+def _run_full(spark: SparkSession, data_dir: str, cfg: PipelineConfig, stamp: str) -> tuple[DataFrame, dict]:
+    eng, chosen, scores, model_path = _training_customers(spark, data_dir, cfg)
+    out, test = _fit_score_tier(spark, eng, "CustomerID", chosen, cfg, model_path)
     with step("export"):
         out = stage(out, spark, "pipeline-detail")
-        detail_path, summary_path = export_report(spark, f"{root}/reports", out, stamp)
+        detail_path, summary_path = export_report(spark, common.out_path(spark, data_dir, "pipeline/reports"), out, stamp)
     facts = {
         "customers": out.count(),
         "test_r2": test["R2"] if test else None,
         "test_rmse": test["RMSE"] if test else None,
-        "features": chosen,
         "scores": scores,
         "detail_path": detail_path,
         "summary_path": summary_path,
@@ -140,6 +150,28 @@ def _run_full(spark: SparkSession, data_dir: str, cfg: PipelineConfig, stamp: st
     return out, facts
 
 
+def score_new_customers(spark: SparkSession, data_dir: str, config: dict | None = None, stamp: str | None = None,
+                        customers: DataFrame | None = None) -> DataFrame:
+    """Train on raw invoice lines, then score, tier and export the customers of another table.
+
+    ``customers`` has a ``customer_id`` and the model's features; by default it
+    holds each customer's latest extract.  Customers that can't be scored are
+    written to a table of their own.
+    """
+    cfg = PipelineConfig.from_dict(config)
+    eng, chosen, _, model_path = _training_customers(spark, data_dir, cfg)
+    model, _ = _fit(spark, eng, "CustomerID", chosen, cfg, model_path)
+    root = common.out_path(spark, data_dir, "new_customers")
+    with step("predict"):
+        scored, unscored = score_rows(model, chosen, common.latest_snapshots(spark, data_dir) if customers is None else customers)
+        write_table(unscored, f"{root}/unscored")
+        scored = stage(scored.select(F.col("customer_id").alias("CustomerID"), "Predicted_CLV"), spark, "new-customers")
+    tiers = _tiers(scored, cfg)
+    with step("export"):
+        detail, _ = export_report(spark, f"{root}/reports", tiers, stamp or new_stamp())
+    return spark.read.parquet(detail)
+
+
 def run_full_clv(spark: SparkSession, data_dir: str, config: dict | None = None, stamp: str | None = None) -> DataFrame:
     """Raw invoice lines to tiered value predictions in one run."""
     cfg = PipelineConfig.from_dict(config)

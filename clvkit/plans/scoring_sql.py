@@ -192,3 +192,32 @@ SELECT CLV_Segment, count(Predicted_CLV) AS count,
        round_even({_SUM} * 100.0, 0) / 100.0 AS sum
 FROM s GROUP BY CLV_Segment
 """
+
+# Value and tier of each customer in two consecutive runs.
+CUSTOMER_VALUE_DRIFT = f"""
+WITH s AS ({PERCENTILE_SEGMENTS}),
+runs AS (SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS PreviousRun FROM (SELECT DISTINCT run_id FROM s) x)
+SELECT s.run_id, PreviousRun, s.CustomerID, p.Predicted_CLV AS PreviousCLV, s.Predicted_CLV,
+       s.Predicted_CLV - p.Predicted_CLV AS Change, p.CLV_Segment AS FromSegment, s.CLV_Segment AS ToSegment,
+       coalesce(s.Predicted_CLV < p.Predicted_CLV, false) AS Falling
+FROM s JOIN runs ON runs.run_id = s.run_id JOIN s p ON p.run_id = PreviousRun AND p.CustomerID = s.CustomerID
+"""
+
+# Each run's predictions against the spend until the next run.
+BACKTEST_SCORING_RUNS = f"""
+WITH s AS ({PERCENTILE_SEGMENTS}),
+runs AS (SELECT run_id, strptime(run_id, '%Y%m%d_%H%M%S') AS a, lead(strptime(run_id, '%Y%m%d_%H%M%S')) OVER (ORDER BY run_id) AS b
+         FROM (SELECT DISTINCT run_id FROM s) x),
+spend AS (SELECT run_id, CustomerID, round(CAST(sum(CAST(TotalAmount AS DECIMAL(38,10))) AS DOUBLE), 2) AS Spend
+          FROM ({CLEAN_INVOICE_LINES}) c JOIN runs ON InvoiceDate >= a AND (b IS NULL OR InvoiceDate < b) GROUP BY ALL),
+j AS (SELECT s.run_id, CLV_Segment, Predicted_CLV, spend.Spend IS NOT NULL AS bought, coalesce(spend.Spend, 0) AS Spend
+      FROM s LEFT JOIN spend ON spend.run_id = s.run_id AND spend.CustomerID = CAST(s.CustomerID AS VARCHAR)
+      WHERE Predicted_CLV IS NOT NULL),
+r AS (SELECT *, rank() OVER (PARTITION BY run_id ORDER BY Predicted_CLV) + count(*) OVER (PARTITION BY run_id, Predicted_CLV) / 2 AS rp,
+             rank() OVER (PARTITION BY run_id ORDER BY Spend) + count(*) OVER (PARTITION BY run_id, Spend) / 2 AS rs FROM j)
+SELECT run_id, count(*) AS Customers, count(*) FILTER (bought) AS Buyers,
+       CAST(sum(CAST(Spend AS DECIMAL(38,10))) AS DOUBLE) AS Revenue,
+       100 * sum(CASE WHEN CLV_Segment = 'High Value' THEN Spend ELSE 0 END) / nullif(sum(Spend), 0) AS HighValuePct,
+       CASE WHEN min(rp) < max(rp) AND min(rs) < max(rs) THEN corr(rp, rs) END AS RankCorrelation
+FROM r GROUP BY run_id
+"""

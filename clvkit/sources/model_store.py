@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clvkit.functions import is_finite
+from clvkit.sources.schemas import FEATURE_TO_SNAPSHOT
 from clvkit.sources.sinks import newest_version, next_version
 from clvkit.sources.tables import require_columns
 from clvkit.workspace import hadoop_path
@@ -53,3 +56,20 @@ def predict(model: PipelineModel, features: list[str], df: DataFrame, key: str,
     return model.transform(df).select(key, model.stages[-1].getPredictionCol()).withColumnRenamed(
         model.stages[-1].getPredictionCol(), out
     )
+
+
+def score_rows(model: PipelineModel, features: list[str], rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` that the model can score, with ``Predicted_CLV``, and the others.
+
+    A feature is the column of its name or that of its name in customer
+    extracts.  Rows with a missing, NaN or infinite feature can't be scored.
+    """
+    source = {f: f if f in rows.columns else FEATURE_TO_SNAPSHOT.get(f, f) for f in features}
+    require_columns(rows, source.values(), "scoring input")
+    # The columns travel in a struct: "Recency" would otherwise clash with "recency", as names ignore case.
+    packed = rows.select(F.struct("*").alias("_row"), *[F.col(c).cast("double").alias(f) for f, c in source.items()])
+    usable = F.lit(True)
+    for f in features:
+        usable = usable & is_finite(F.col(f))
+    scored = model.transform(packed.where(usable)).select("_row.*", F.col("prediction").alias("Predicted_CLV"))
+    return scored, packed.where(~usable).select("_row.*")

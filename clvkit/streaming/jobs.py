@@ -19,6 +19,7 @@ from clvkit.operators.cleaning import (
 from clvkit.operators.features import add_rfm, merge_parts, rollup_parts
 from clvkit.operators.latest import latest_per_key
 from clvkit.operators.scores import current_scores
+from clvkit.sources.model_store import score_rows
 from clvkit.sources.sinks import finished_versions, read_newest, write_table
 from clvkit.streaming.sources import table_stream
 
@@ -142,22 +143,8 @@ def streamed_scores(spark: SparkSession, out: str) -> DataFrame:
 def scored_extract_stream(spark: SparkSession, source: str, model, features: list[str],
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Customer extracts scored on arrival; unscorable rows get a NULL prediction."""
-    from clvkit.functions import is_finite
-    from clvkit.sources.schemas import FEATURE_TO_SNAPSHOT
-
-    extracts = table_stream(spark, source, "customer_snapshots", max_files_per_trigger)
-    # Extract columns travel in a struct: model names such as "Recency" would
-    # otherwise clash with extract names such as "recency" (names ignore case).
-    packed = extracts.select(
-        F.struct(*extracts.columns).alias("_row"),
-        *[F.col(FEATURE_TO_SNAPSHOT.get(f, f)).cast("double").alias(f) for f in features],
-    )
-    ok = F.lit(True)
-    for f in features:
-        ok = ok & is_finite(F.col(f))
-    scored = model.transform(packed.where(ok)).select("_row.*", F.col("prediction").alias("Predicted_CLV"))
-    rejected = packed.where(~ok).select("_row.*", F.lit(None).cast("double").alias("Predicted_CLV"))
-    return scored.unionByName(rejected)
+    scored, rejected = score_rows(model, features, table_stream(spark, source, "customer_snapshots", max_files_per_trigger))
+    return scored.unionByName(rejected.withColumn("Predicted_CLV", F.lit(None).cast("double")))
 
 
 def streamed_predictions(spark: SparkSession, out: str) -> DataFrame:
