@@ -105,6 +105,13 @@ def regression_metrics(pred: DataFrame, label: str = "label", prediction: str =
     )
 
 
+def r2_by_trees(model: PipelineModel, rows: DataFrame) -> list[float | None]:
+    """R2 on ``rows`` of a boosted model cut off after its first tree, its second, and so on."""
+    spread = rows.agg(F.var_pop("label")).first()[0]
+    errors = model.stages[-1].evaluateEachIteration(model.stages[0].transform(rows), "squared") if spread else []
+    return [1 - e / spread for e in errors] or [None] * model.stages[-1].getNumTrees
+
+
 def run_parallel(tasks: Sequence[Callable[[], object]], workers: int = 4) -> list:
     """Run independent fitting tasks concurrently; results in task order."""
     if len(tasks) <= 1 or workers <= 1:

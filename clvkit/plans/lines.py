@@ -58,41 +58,50 @@ def ingest_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed
 
 
-def _overview(clean: DataFrame, distinct) -> DataFrame:
-    return clean.agg(
-        F.min("InvoiceDate").alias("FirstDate"),
-        F.max("InvoiceDate").alias("LastDate"),
-        distinct("CustomerID").alias("Customers"),
-        distinct("Invoice").alias("Invoices"),
-        distinct("StockCode").alias("Products"),
-        distinct("Country").alias("Countries"),
-        F.count(F.lit(1)).alias("Lines"),
-        exact_sum(F.col("TotalAmount")).alias("Revenue"),
-    ).select(
-        "FirstDate",
-        "LastDate",
-        *[F.col(c).cast("bigint").alias(c) for c in ("Customers", "Invoices", "Products", "Countries", "Lines")],
-        "Revenue",
+#: Overview columns that count distinct values, and what they count.
+COUNTED = {"Customers": "CustomerID", "Invoices": "Invoice", "Products": "StockCode", "Countries": "Country"}
+
+
+def _totals(lines: DataFrame, *more) -> DataFrame:
+    return lines.agg(
+        F.min("InvoiceDate").alias("FirstDate"), F.max("InvoiceDate").alias("LastDate"),
+        F.count(F.lit(1)).alias("Lines"), exact_sum(F.col("TotalAmount")).alias("Revenue"), *more,
     )
 
 
+def _in_overview_order(totals: DataFrame) -> DataFrame:
+    counts = [F.col(c).cast("bigint").alias(c) for c in (*COUNTED, "Lines")]
+    return totals.select("FirstDate", "LastDate", *counts, "Revenue")
+
+
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date range, exact distinct counts, line count and revenue of cleaned lines."""
-    return _overview(common.clean(spark, data_dir), F.count_distinct)
+    """Date range, exact distinct counts, line count and revenue of cleaned lines.
+
+    The cleaned columns are staged, and each distinct count reads only its own;
+    counting all in one pass would copy every line once per count.
+    """
+    lines = stage(common.clean(spark, data_dir).select(*COUNTED.values(), "InvoiceDate", "TotalAmount"), spark, "overview")
+    totals = _totals(lines)
+    for name, column in COUNTED.items():
+        totals = totals.crossJoin(lines.agg(F.count_distinct(column).alias(name)))
+    return _in_overview_order(totals)
 
 
 def approx_dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview with HyperLogLog++ distinct counts (1% standard error)."""
-    return _overview(common.clean(spark, data_dir), lambda c: F.approx_count_distinct(c, 0.01))
+    counts = [F.approx_count_distinct(column, 0.01).alias(name) for name, column in COUNTED.items()]
+    return _in_overview_order(_totals(common.clean(spark, data_dir), *counts))
 
 
-def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll cleaned lines up per customer; write the table as Parquet and CSV."""
+def build_customer_features(spark: SparkSession, data_dir: str, parquet_path: str | None = None,
+                            csv_path: str | None = None) -> DataFrame:
+    """Roll cleaned lines up per customer; write the table as Parquet and CSV.
+
+    Both folders may be named; by default they are in the workspace.
+    """
     cust = common.customers(spark, data_dir)
-    path = common.out_path(spark, data_dir, "customer_features")
-    out = write_and_read(spark, cust, path)
-    write_table(out, common.out_path(spark, data_dir, "exports/customer_features_csv"), fmt="csv")
-    return out
+    write_table(cust, csv_path or common.out_path(spark, data_dir, "exports/customer_features_csv"), fmt="csv")
+    return write_and_read(spark, cust, parquet_path or common.out_path(spark, data_dir, "customer_features"))
 
 
 def label_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from clvkit.operators.rowindex import with_row_index
 from clvkit.operators.sampling import assign_folds, holdout_split as split_rows
 from clvkit.operators.selection import standardize
 from clvkit.plans import artifacts, common
-from clvkit.sources.model_store import load_model, save_model, score_rows
+from clvkit.sources.model_store import load_model, score_rows
 from clvkit.sources.schemas import FS5
 from clvkit.sources.sinks import write_and_read, write_table
 from clvkit.sources.tables import require_columns
@@ -288,32 +288,41 @@ def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def tune_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate the boosted model's candidate settings, refit the best and save it."""
-    settings = [M.BoostParams(trees=trees, max_depth=6, learning_rate=rate) for trees, rate in CANDIDATES]
+    """Cross-validate the boosted model's candidate settings, refit the best and save it.
+
+    A boosted model's first trees are those of a shorter one, so candidates with
+    the same learning rate share their fits.
+    """
+    frame = model_frame(spark, data_dir)
+    most = {rate: max(trees for trees, r in CANDIDATES if r == rate) for _, rate in CANDIDATES}
 
     def build() -> DataFrame:
-        folds = _folds(spark, _part(model_frame(spark, data_dir), "train"))
+        folds = _folds(spark, _part(frame, "train"))
 
-        def task(boost: M.BoostParams, fold: int):
+        def task(rate: float, fold: int):
             def run():
+                boost = M.BoostParams(trees=most[rate], max_depth=6, learning_rate=rate)
                 model = M.fit(M.BOOSTED, folds.where(F.col("Fold") != fold), FEATURES, boost=boost)
-                return M.regression_metrics(model.transform(folds.where(F.col("Fold") == fold))).first()["R2"]
+                return M.r2_by_trees(model, folds.where(F.col("Fold") == fold))
             return run
 
-        r2 = M.run_parallel([task(b, f) for b in settings for f in range(1, FOLDS + 1)], workers=6)
-        per = [[x for x in r2[i * FOLDS : (i + 1) * FOLDS] if x is not None] for i in range(len(settings))]
-        means = [statistics.fmean(p) if p else None for p in per]
-        best = max(range(len(settings)), key=lambda i: (float("-inf") if means[i] is None else means[i], -i))
-        rows = [(i + 1, b.trees, b.learning_rate, means[i], statistics.pstdev(per[i]) if per[i] else None, i == best)
-                for i, b in enumerate(settings)]
+        tasks = [(rate, fold) for rate in most for fold in range(1, FOLDS + 1)]
+        r2 = dict(zip(tasks, M.run_parallel([task(*t) for t in tasks], workers=6)))
+        rows = []
+        for setting, (trees, rate) in enumerate(CANDIDATES, 1):
+            own = [x for fold in range(1, FOLDS + 1) if (x := r2[rate, fold][trees - 1]) is not None]
+            rows.append((setting, trees, rate, statistics.fmean(own) if own else None, statistics.pstdev(own) if own else None))
+        best = max(rows, key=lambda r: (float("-inf") if r[3] is None else r[3], -r[0]))
         return spark.createDataFrame(
-            rows, "Setting int, Trees int, LearningRate double, CVMean double, CVStd double, Chosen boolean"
+            [(*r, r is best) for r in rows], "Setting int, Trees int, LearningRate double, CVMean double, CVStd double, Chosen boolean"
         )
 
     table = artifacts.table(spark, data_dir, "tuning", build)
-    best = settings[table.where("Chosen").first()["Setting"] - 1]
-    train = _part(model_frame(spark, data_dir), "train")
-    save_model(M.fit(M.BOOSTED, train, FEATURES, boost=best), tuned_model_path(spark, data_dir))
+    trees, rate = CANDIDATES[table.where("Chosen").first()["Setting"] - 1]
+    boost = M.BoostParams(trees=trees, max_depth=6, learning_rate=rate)
+    artifacts.model(
+        spark, tuned_model_path(spark, data_dir), lambda: M.fit(M.BOOSTED, _part(frame, "train"), FEATURES, boost=boost)
+    )
     return table
 
 

@@ -61,3 +61,10 @@ def test_scoring_without_ids_numbers_rows(spark, planted):
     scored, unscored = score_extracts(model, ["x1", "x2", "x3"], extracts)
     ids = sorted(r.CustomerID for r in scored.collect())
     assert ids == list(range(300)) and unscored.count() == 0
+
+
+def test_first_trees_are_those_of_a_shorter_model(planted):
+    fits = [M.fit(M.BOOSTED, planted, ["x1", "x2", "x3"], boost=M.BoostParams(trees=n, max_depth=2)) for n in (3, 5)]
+    short = M.regression_metrics(fits[0].transform(planted)).first().R2
+    assert M.r2_by_trees(fits[1], planted)[2] == pytest.approx(short)
+    assert M.r2_by_trees(fits[0], planted.withColumn("label", F.lit(1.0))) == [None] * 3
