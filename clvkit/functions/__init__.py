@@ -10,7 +10,6 @@ from clvkit.functions.numeric import (
     elapsed_days,
     exact_mean,
     exact_sum,
-    finite_or_null,
     is_finite,
     money,
     nan_to_null,
@@ -21,7 +20,6 @@ __all__ = [
     "elapsed_days",
     "exact_mean",
     "exact_sum",
-    "finite_or_null",
     "invoice_time",
     "is_cancelled",
     "is_finite",

@@ -32,10 +32,6 @@ def nan_to_null(x: Column) -> Column:
     return F.when(~F.isnan(x), x)
 
 
-def finite_or_null(x: Column) -> Column:
-    return F.when(is_finite(x), x)
-
-
 def round_half_even(x: Column, digits: int = 2) -> Column:
     """Round as ``rint(x * 10^d) / 10^d``: halves go to the even neighbour of
     the exact binary product, the convention of the value reports."""

@@ -2,9 +2,9 @@
 
 ``latest_per_key`` keeps, for every key, the row that is greatest under a list
 of ordering columns.  It is a ``max`` over a struct whose leading fields are the
-ordering columns, so Spark computes it as a hash aggregate with map-side
-partial results: a key holding a third of all rows is reduced inside each
-input partition before the shuffle, and no sort or window is needed.
+ordering columns, so Spark reduces each input partition before the shuffle: a
+key holding a third of all rows sends one row per partition.  Spark sorts a
+partition by key for this where the struct holds text.
 
 Because ``max`` is associative and commutative, merging a table in batches in
 any order (``merge_latest``) gives the same rows as one pass over all of it.

@@ -92,7 +92,3 @@ def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def require_line_columns(df: DataFrame) -> None:
     require_columns(df, LINE_TEXT_COLUMNS, "invoice lines")
-
-
-def empty_lines(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], INVOICE_LINES)
