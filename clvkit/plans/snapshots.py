@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from clvkit.functions import is_finite, nan_to_null
 from clvkit.operators import selection
-from clvkit.operators.features import INF, clv_formula, repair_infinite
+from clvkit.operators.features import clv_formula, repair_infinite
 from clvkit.operators.quantiles import exact_quantiles
 from clvkit.plans import common
 from clvkit.plans.current import merge_into_current

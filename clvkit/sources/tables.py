@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from clvkit.sources.schemas import (
     CSV_HEADER,
-    INVOICE_LINES,
     LINE_TEXT_COLUMNS,
     TABLE_SCHEMAS,
 )

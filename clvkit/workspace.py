@@ -11,7 +11,6 @@ error, because a machine-local folder would not be visible to every executor.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
