@@ -136,32 +136,50 @@ def gather(values: np.ndarray, sizes: np.ndarray, rows: np.ndarray, starts: np.n
 def cut_pieces(docs: DataFrame, vocabulary: str, tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """Token pieces of every document: its ids and ``end_id``, cut every ``tokens`` ids.
 
-    A null text counts as empty and gives one piece holding ``end_id`` alone.
+    ``ids`` holds the token ids of a piece.  A null text counts as empty and
+    gives one piece holding ``end_id`` alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(vocabulary)
         for batch in batches:
             for at in range(0, batch.num_rows, _GROUP_TEXTS):
                 group = batch.slice(at, _GROUP_TEXTS)
-                which, piece, length, crc = [], [], [], []
+                which, piece, parts = [], [], []
                 for row, ids in enumerate(tokenizer.encode([t or "" for t in group.column("text").to_pylist()])):
-                    ids = np.append(ids, end_id).astype("<u4")
+                    ids = np.append(ids, end_id).astype(np.int32)
                     for k, start in enumerate(range(0, len(ids), tokens)):
-                        part = ids[start : start + tokens]
                         which.append(row)
                         piece.append(k)
-                        length.append(len(part))
-                        crc.append(zlib.crc32(part.tobytes()))
+                        parts.append(ids[start : start + tokens])
+                length = np.array([len(p) for p in parts], np.int64)
+                ends = np.append(0, np.cumsum(length)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     group.column("doc_id").take(pa.array(which)), pa.array(piece, pa.int32()),
-                    pa.array(np.array(piece, np.int64) * tokens), pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
-                ], ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    pa.array(np.array(piece, np.int64) * tokens), pa.array(length),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts))),
+                ], ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
+        cut, "doc_id long, piece int, start long, length long, ids array<int>"
     )
 
 
+def digest_ids(pieces: DataFrame) -> DataFrame:
+    """The pieces with ``ids_crc32``, the checksum of their little-endian 32-bit ids, in place of ``ids``."""
+    rest = [name for name in pieces.columns if name != "ids"]
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            ends = ids.offsets.to_numpy()
+            values = np.ascontiguousarray(ids.values.to_numpy(), "<i4")
+            crc = [zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in rest), pa.array(crc, pa.int64())], [*rest, "ids_crc32"])
+
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.select(rest).schema]
+    return pieces.select(*rest, "ids").mapInArrow(digest, ", ".join([*kinds, "ids_crc32 long"]))
+
+
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece, given piece lengths."""
     order = np.argsort(-lengths, kind="stable")
@@ -191,15 +209,18 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 
 
 def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length``."""
+    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length``.
+
+    Only the lengths are packed in blocks; all other columns are joined to the places found.
+    """
     stored = settled(pieces.withColumn("_at", F.monotonically_increasing_id()), "pieces")
     blocks = max(1, -(-stored.count() // BLOCK_PIECES))
-    blocked = stored.withColumn("_block", F.pmod(F.xxhash64("_at"), F.lit(blocks)))
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
+    blocked = stored.select("_at", "length", F.pmod(F.xxhash64("_at"), F.lit(blocks)).alias("_block"))
 
     def pack(block: pd.DataFrame) -> pd.DataFrame:
         where, offset = best_fit(block["length"].to_numpy(np.int64), capacity)
         first = int(block["_block"].iloc[0]) << 32
-        return block.drop(columns=["_at", "_block"]).assign(sequence_id=first + where, offset=offset)
+        return pd.DataFrame({"_at": block["_at"], "sequence_id": first + where, "offset": offset})
 
-    return blocked.groupBy("_block").applyInPandas(pack, schema)
+    placed = blocked.groupBy("_block").applyInPandas(pack, "_at long, sequence_id long, offset long")
+    return stored.join(placed, "_at").drop("_at")

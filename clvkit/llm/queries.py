@@ -59,8 +59,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's token pieces and their place in training sequences."""
-    return packing.pack_pieces(packing.cut_pieces(read(spark, data_dir, "documents"), vocabulary()))
+    """Every document's token pieces, their ids as a checksum, and their place in training sequences."""
+    packed = packing.pack_pieces(packing.cut_pieces(read(spark, data_dir, "documents"), vocabulary()))
+    return packing.digest_ids(packed)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
