@@ -28,17 +28,24 @@ class SecretRule(NamedTuple):
 
 
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: A private key up to its END line.  If that is missing: its header lines and the base64 text that follows, which is
+#: long runs anywhere, and short ones that are padded or end a line.
+_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+)*+(?:(?:\\[nrt]|[\s\\\"'+,;>#*|])*+"
+    r"(?:[A-Za-z0-9+/=]{24,}+|[A-Za-z0-9+/]++(?:=++|(?=[^\S\n]*+(?:[\n\"',;\\]|$)))))*+)"
+)
 #: Findings are ordered by start, then by the order of this table.
 RULES = (
     SecretRule("assign", _ASSIGN, 1, 12, _ASSIGN.replace("]+)", "]{12})")),
     SecretRule("access", r"AKIA[A-Z0-9]+", 0, 18, r"AKIA[A-Z0-9]{14}"),
     SecretRule("hex", r"[0-9a-f]{16,}", 0, 16, r"[0-9a-f]{16}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----", 0, 1, r"PRIVATE KEY-----"),
+    SecretRule("private_key", _KEY, 0, 1, r"PRIVATE KEY-----"),
     SecretRule("git_token", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 1, r"gh[pousr]_[A-Za-z0-9]{36}"),
     SecretRule("web_token", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", 0, 1, r"eyJ[\w-]+\.eyJ"),
 )
 BASE_KINDS = ("assign", "access", "hex")
-RULE_VERSION = "2"
+RULE_VERSION = "3"
 _SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
 
