@@ -4,6 +4,8 @@ Every element gets a density: its characters per tag, lowered by the share of
 text and tags that belong to links.  The element whose children have the
 largest summed density holds the article.  Elements beside the path from the
 body to it join in if they are as dense as the least dense element on that path.
+Text that stands directly between elements counts as an element of its own,
+together with the inline elements around it.
 Elements that say by tag, role or class that they are not part of the article
 (menus, adverts, notices, forms, comments) are left out first.
 """
@@ -34,6 +36,8 @@ CLASSES = re.compile(
     r"modal|footer|masthead|toolbar|pagination|pager)(?:$|[\s_-])", re.I,
 )
 HEADINGS = frozenset(("h1", "h2", "h3"))
+#: Tag of the elements made for text that stands directly between others.
+RUN = "#run"
 #: Opening the key closes an open element of these kinds, unless a boundary element lies between.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -42,12 +46,21 @@ CLOSES = {
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "kept", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "kept", "chars", "tags", "link_chars", "link_tags", "density", "total", "inline")
 
     def __init__(self, tag: str, parent: Node | None, kept: bool):
         self.tag, self.parent, self.kept, self.parts = tag, parent, kept, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.inline = tag not in BLOCKS
+
+    def count(self, child: Node) -> None:
+        """Add the text and tags of a child."""
+        link = child.tag == "a"
+        self.chars += child.chars
+        self.tags += child.tags + 1
+        self.link_chars += child.chars if link else child.link_chars
+        self.link_tags += child.link_tags + link
 
 
 class _Tree(HTMLParser):
@@ -65,12 +78,7 @@ class _Tree(HTMLParser):
             done, self.open = self.open, self.open.parent
             self.articles -= done.tag in ("article", "main")
             if done.kept:
-                up = self.open
-                up.chars += done.chars
-                up.tags += done.tags + 1
-                link = done.tag == "a"
-                up.link_chars += done.chars if link else done.link_chars
-                up.link_tags += done.link_tags + link
+                self.open.count(done)
                 self.closed.append(done)
             if done is node:
                 return
@@ -149,6 +157,30 @@ def _density(node: Node, body_links: float) -> float:
     return node.chars / max(node.tags, 1) * math.log(max(ratio, 1.0)) / math.log(max(base, 1.0 + 1e-9))
 
 
+def _join_runs(node: Node, body_links: float) -> None:
+    """Put text directly in ``node``, and the inline elements around it, into elements of their own."""
+    parts, run = [], []
+    for part in [*node.parts, None]:
+        if isinstance(part, str) or part is not None and part.inline:
+            run.append(part)
+            continue
+        if any(isinstance(p, str) and p.strip() for p in run):
+            text = Node(RUN, node, True)
+            text.parts = run
+            for p in run:
+                if isinstance(p, str):
+                    text.chars += len(p.strip())
+                    text.link_chars += len(p.strip()) if node.tag == "a" else 0
+                else:
+                    p.parent = text
+                    text.count(p)
+            text.density = _density(text, body_links)
+            run = [text]
+        parts += run if part is None else [*run, part]
+        run = []
+    node.parts = parts
+
+
 def _blocks(node: Node) -> list[str]:
     """Text blocks below ``node`` in page order, white space turned into single spaces."""
     blocks, run, todo = [], [], [node]
@@ -187,12 +219,16 @@ def main_text(html: str | None) -> str:
     best = body
     for node in [*tree.closed, body]:
         node.density = _density(node, body_links)
+        inner = [p for p in node.parts if isinstance(p, Node)]
+        if inner:
+            node.inline = node.inline and all(p.inline for p in inner)
+            _join_runs(node, body_links)
         node.total = sum(p.density for p in node.parts if isinstance(p, Node)) or node.density
         if node.total > best.total:
             best = node
     node = best
-    while node is not None:  # an element that calls itself the article is taken whole
-        if node.tag in ("article", "main"):
+    while node is not None:  # a run of text, or an element that calls itself the article, is taken whole
+        if node.tag in ("article", "main", RUN):
             best = node
         node = node.parent
     path, node = [], best
