@@ -1,14 +1,15 @@
-"""Licence notices in texts: a trained paragraph classifier, confirmed by templates.
+"""Licence notices in texts: found by templates, weighed by a trained classifier.
 
-Logistic regression on hashed word pairs and single words gives each paragraph
-a licence family or ``unknown``.  The share that counts as certain is set on
-held-out ordinary paragraphs.  A prediction stands only if a template of the
-family is found in the paragraph.
+Templates of all families are compared with every paragraph, and each family
+found there is reported.  Logistic regression on hashed word pairs and single
+words, taught with notices and with ordinary paragraphs, says how likely the
+words found are a notice of that family.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,11 @@ TEMPLATES = {
     "gpl-2.0": ("licensed under the GNU General Public License, version 2",
                 "under the terms of the GNU General Public License as published by the Free Software Foundation, "
                 "either version 2 of the License"),
-    "lgpl": ("licensed under the GNU Lesser General Public License",),
+    "lgpl": ("licensed under the GNU Lesser General Public License",
+             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+             "either version 2.1 of the License",
+             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+             "either version 3 of the License"),
     "bsd": ("Licensed under the BSD 3-Clause License",
             "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
@@ -61,24 +66,19 @@ _CODES = byte_codes(fold_case=True, alphanumeric=True)
 
 
 def paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, the first word of each paragraph, and each paragraph's line number.
+    """Word hashes, the line of each word, and the first word of each paragraph.
 
-    A paragraph is a line; lines of over 32 words are read in windows of that size.
+    Lines without words stand between paragraphs.
     """
     data = text.encode("utf-8", "replace")
     words = hash_words(data, _CODES)
     line = np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), words.starts)
-    first = np.flatnonzero(np.diff(line, prepend=-1))
-    within = np.arange(len(line)) - np.repeat(first, np.diff(np.append(first, len(line))))
-    starts = np.flatnonzero(within % WINDOW == 0)
-    return words.hashes, starts, line[starts]
+    return words.hashes, line, np.flatnonzero(np.diff(line, prepend=-2) > 1)
 
 
-def buckets(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Feature numbers of each word: the word itself, and with the next word of its paragraph."""
-    following = np.append(words[1:], np.uint64(0))
-    following[starts[1:] - 1] = 0
-    pairs = mix(words * np.uint64(3) + following)
+def buckets(words: np.ndarray) -> np.ndarray:
+    """Feature numbers of each word: the word itself, and with the next word."""
+    pairs = mix(words * np.uint64(3) + np.append(words[1:], np.uint64(0)))
     return np.stack([words, pairs], axis=1) >> np.uint64(64 - BUCKET_BITS)
 
 
@@ -89,6 +89,17 @@ def _pairs(words: np.ndarray) -> np.ndarray:
 _TEMPLATE_PAIRS = {
     family: [_pairs(hash_words(t.encode(), _CODES).hashes) for t in texts] for family, texts in TEMPLATES.items()
 }
+#: Pairs of words in a row in each template, repeated ones included.
+_TEMPLATE_SIZES = {family: [len(hash_words(t.encode(), _CODES).hashes) - 1 for t in texts] for family, texts in TEMPLATES.items()}
+#: The templates that hold each word pair.
+_OWNERS: dict[int, list[tuple[str, int]]] = {}
+for _family, _templates in _TEMPLATE_PAIRS.items():
+    for _number, _known in enumerate(_templates):
+        for _pair in _known.tolist():
+            _OWNERS.setdefault(_pair, []).append((_family, _number))
+_FILTER_BITS = 20
+_FILTER = np.zeros(1 << _FILTER_BITS, bool)
+_FILTER[np.array(list(_OWNERS), np.uint64) >> np.uint64(64 - _FILTER_BITS)] = True
 
 
 def template_match(words: np.ndarray, family: str) -> float:
@@ -97,8 +108,83 @@ def template_match(words: np.ndarray, family: str) -> float:
     return max(float(np.isin(pairs, own).mean()) for pairs in _TEMPLATE_PAIRS[family])
 
 
+class Passage(NamedTuple):
+    """Word pairs of a template found close together."""
+
+    loose: bool
+    missing: float
+    size: int
+    start: int
+    family: str
+    template: int
+    places: frozenset[int]
+
+
+def _passages(at: list[int], pair: list[int], need: float, span: int, length: int) -> Iterator[list[int]]:
+    """Disjoint groups of places that hold ``need`` different pairs within ``span`` words."""
+    last: dict[int, int] = {}  # latest place of each pair, in order of place
+    k = begin = 0
+    while k < len(at):
+        last.pop(pair[k], None)
+        last[pair[k]] = at[k]
+        while at[k] - last[next(iter(last))] >= span:
+            del last[next(iter(last))]
+        k += 1
+        if len(last) >= need:
+            start = last[next(iter(last))]
+            while k < len(at) and at[k] < start + length:
+                k += 1
+            yield [p for p in at[begin:k] if p >= start]
+            begin = k
+            last.clear()
+
+
+def matches(places: list[int], pairs: list[int]) -> list[tuple[int, int, str, float]]:
+    """(first word, end, family, template match) of each notice, given a paragraph's template pairs.
+
+    Similar templates share word pairs.  The best matches are taken first, and a
+    family counts only where it explains a pair that no other family explains.
+    """
+    held: dict[tuple[str, int], list[tuple[int, int]]] = {}
+    for hit in zip(places, pairs):
+        for owner in _OWNERS.get(hit[1], ()):
+            held.setdefault(owner, []).append(hit)
+    found = []
+    for (family, number), hits in held.items():
+        kinds, length = len(_TEMPLATE_PAIRS[family][number]), _TEMPLATE_SIZES[family][number]
+        kind_at = dict(hits)
+        for span in (length, WINDOW):  # as it stands in the template first, then with other words between
+            if len({pair for _, pair in hits}) < MATCH * kinds:
+                break
+            used: set[int] = set()
+            for own in _passages([p for p, _ in hits], [pair for _, pair in hits], MATCH * kinds, span, length):
+                missing = 1 - len({kind_at[p] for p in own}) / kinds
+                found.append(Passage(span > length, missing, own[-1] + 2 - own[0], own[0], family, number, frozenset(own)))
+                used.update(own)
+            hits = [hit for hit in hits if hit[0] not in used]
+    taken: dict[int, set[str]] = {}
+    kept = []
+    for passage in sorted(found, key=lambda p: p[:6]):
+        if any(not taken.get(p, set()) - {passage.family} for p in passage.places):
+            kept.append(passage)
+            for p in passage.places:
+                taken.setdefault(p, set()).add(passage.family)
+    notices: list[list] = []
+    latest: dict[str, tuple[list, set[int]]] = {}
+    for passage in sorted(kept, key=lambda p: p.start):
+        end, match = passage.start + passage.size, 1 - passage.missing
+        notice, templates = latest.get(passage.family, (None, set()))
+        if notice and passage.template not in templates and passage.start <= notice[1] + WINDOW // 2:  # another part of the same notice
+            notice[1], notice[3] = max(notice[1], end), max(notice[3], match)
+            templates.add(passage.template)
+        else:
+            notices.append([passage.start, end, passage.family, match])
+            latest[passage.family] = notices[-1], {passage.template}
+    return [tuple(n) for n in notices]
+
+
 def _vector(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, uses = np.unique(buckets(words, np.zeros(1, np.int64)), return_counts=True)
+    found, uses = np.unique(buckets(words), return_counts=True)
     return found.astype(np.int64), uses / np.sqrt(2 * len(words))
 
 
@@ -113,8 +199,11 @@ def _examples(ordinary: list[np.ndarray]) -> list[tuple[int, np.ndarray]]:
             rows += [(label, words)] * 5
             for _ in range(15):
                 kept = words[draw.random(len(words)) < 0.9]
-                around = ordinary[draw.integers(len(ordinary))][: draw.integers(0, 12)] if ordinary else words[:0]
-                rows.append((label, np.concatenate([around, kept if len(kept) else words])))
+                kept = kept if len(kept) else words
+                around = ordinary[draw.integers(len(ordinary))] if ordinary else words[:0]
+                around = around[: draw.integers(0, WINDOW - len(kept) + 1)]
+                before = draw.integers(0, len(around) + 1)
+                rows.append((label, np.concatenate([around[:before], kept, around[before:]])))
     return rows
 
 
@@ -126,53 +215,45 @@ def train(docs: DataFrame) -> dict:
     sample = drawn.where(F.col("_draw") <= F.lit(last)).limit(SAMPLE_DOCUMENTS).toPandas().sort_values(["_draw", "text"])["text"]
     ordinary = []
     for text in sample:
-        words, starts, _ = paragraphs(text)
-        for own in np.split(words, starts[1:]):
-            if len(own) and max(template_match(own, family) for family in TEMPLATES) < MATCH / 2:
-                ordinary.append(own)
+        words, _, first = paragraphs(text)
+        for paragraph in np.split(words, first[1:]):
+            for start in range(0, len(paragraph), WINDOW):
+                own = paragraph[start : start + WINDOW]
+                if max(template_match(own, family) for family in TEMPLATES) < MATCH / 2:
+                    ordinary.append(own)
     ordinary = ordinary[:: 1 + len(ordinary) // SAMPLE_PARAGRAPHS]
-    held, taught = ordinary[::4], [w for i, w in enumerate(ordinary) if i % 4]
     rows = []
-    for label, words in _examples(taught):
+    for label, words in _examples(ordinary):
         found, values = _vector(words)
         rows.append((float(label), Vectors.sparse(1 << BUCKET_BITS, found.tolist(), values.tolist())))
     frame = docs.sparkSession.createDataFrame(rows, ["label", "features"]).coalesce(1).persist()
     fitted = LogisticRegression(regParam=1e-4, maxIter=60, standardization=False, family="multinomial").fit(frame)
     frame.unpersist()
-    model = {
-        "weights": np.ascontiguousarray(fitted.coefficientMatrix.toArray().T, np.float32),
-        "bias": fitted.interceptVector.toArray().astype(np.float32), "certain": 0.5,
-    }
-    if held:
-        chances = [1 - probabilities(words, np.zeros(1, np.int64), model)[0, 0] for words in held]
-        model["certain"] = float(max(0.5, min(np.quantile(chances, 0.995), 0.9)))
-    return model
-
-
-def probabilities(words: np.ndarray, starts: np.ndarray, model: dict) -> np.ndarray:
-    """Probability of each family for each paragraph."""
-    found = buckets(words, starts)
-    total = np.add.reduceat(model["weights"][found[:, 0]] + model["weights"][found[:, 1]], starts, axis=0)
-    sizes = np.diff(np.append(starts, len(words)))
-    logits = total / np.sqrt(2 * sizes)[:, None] + model["bias"]
-    shares = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return shares / shares.sum(axis=1, keepdims=True)
+    return {"weights": fitted.coefficientMatrix.toArray().T.copy(), "bias": fitted.interceptVector.toArray()}
+
+
+def probabilities(words: np.ndarray, model: dict) -> np.ndarray:
+    """Probability of each family for a few words."""
+    found, values = _vector(words)
+    logits = values @ model["weights"][found] + model["bias"]
+    shares = np.exp(logits - logits.max())
+    return shares / shares.sum()
 
 
 def find_notices(text: str | None, model: dict) -> list[tuple[int, str, float, float]]:
     """(line, family, probability, template match) of each notice in a text."""
-    words, starts, lines = paragraphs(text or "")
-    if not len(words):
+    words, line, first = paragraphs(text or "")
+    if len(words) < 2:
         return []
-    shares = probabilities(words, starts, model)
+    pairs = hash_windows(words, 2)
+    hits = np.flatnonzero(_FILTER[pairs >> np.uint64(64 - _FILTER_BITS)])
+    hits = hits[~np.isin(hits + 1, first)] if len(hits) > 1 else hits[:0]  # no pair reaches into the next paragraph
+    cuts = np.searchsorted(hits, first[1:])
     found = []
-    for k in np.flatnonzero(1 - shares[:, 0] >= model["certain"]):
-        family = int(shares[k, 1:].argmax()) + 1
-        end = starts[k + 1] if k + 1 < len(starts) else len(words)
-        same_line = k + 1 < len(lines) and lines[k + 1] == lines[k]
-        match = template_match(words[starts[k] : end + (WINDOW if same_line else 0)], FAMILIES[family])
-        if match >= MATCH:
-            found.append((int(lines[k]), FAMILIES[family], float(shares[k, family]), match))
+    for own in np.split(hits, cuts[np.diff(cuts, prepend=0) > 0]):
+        for start, end, family, match in matches(own.tolist(), pairs[own].tolist()) if len(own) > 1 else ():
+            chance = probabilities(words[start:end], model)[FAMILIES.index(family)]
+            found.append((int(line[start]), family, float(chance), match))
     return found
 
 
