@@ -93,3 +93,16 @@ def hash_windows(words: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         total = total * _STEP + words[k : k + count]
     return mix(total + np.uint64(width))
+
+
+def running_hash(codes: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """``before``, the running hash of earlier codes (at first one zero), continued over ``codes``."""
+    up, _ = _power_tables(len(before) + len(codes))
+    more = np.cumsum(codes * up[len(before) - 1 : len(before) - 1 + len(codes)], dtype=np.uint64)
+    return np.concatenate([before, more + before[-1]])
+
+
+def span_hashes(running: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the spans of ``width`` codes from ``starts`` on; equal spans have equal hashes."""
+    _, down = _power_tables(len(running))
+    return (running[starts + width] - running[starts]) * down[starts]
