@@ -14,6 +14,7 @@ the window below each positive's score.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,12 +38,9 @@ _LOWEST = np.iinfo(np.int64).min
 
 def primes_needed(bound: float) -> tuple[int, ...]:
     """The fewest primes that tell all whole numbers from ``-bound`` to ``bound`` apart."""
-    product = 1
-    for k, prime in enumerate(PRIMES, 1):
-        product *= prime
-        if product > 2 * bound + 1:
-            return PRIMES[:k]
-    raise ValueError(f"scores of up to {bound:.3g} don't fit in 64 bits; use a smaller scale")
+    if bound >= 2**62:
+        raise ValueError(f"scores of up to {bound:.3g} may not fit in 64 bits; use a smaller scale")
+    return next(PRIMES[:k] for k in range(1, len(PRIMES) + 1) if math.prod(PRIMES[:k]) > 2 * bound + 1)
 
 
 def remainders(values: np.ndarray, primes: tuple[int, ...]) -> list[np.ndarray]:

@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from clvkit.llm import (
-    context_tree, decontaminate, html_text, language, licenses, ngram_join, packing, quality, secrets, sharding,
+    context_tree, decontaminate, html_text, language, licenses, minhash_dedup, ngram_join, packing, quality, secrets,
+    sharding,
 )
 from clvkit.sources.tables import table_path
 from clvkit.workspace import workspace_root
@@ -83,3 +84,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of every document."""
     docs = read(spark, data_dir, "documents")
     return context_tree.score_texts(docs.select("doc_id", "text", language.held_out(parts=7).alias("held_out")))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate component of every document, and whether the document is the one to keep."""
+    return minhash_dedup.find_near_duplicates(read(spark, data_dir, "documents"))
