@@ -18,7 +18,7 @@ except the audit, a single global aggregate with map-side partial counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clvkit.functions import (
@@ -132,6 +132,13 @@ def cleaning_audit(lines: DataFrame) -> DataFrame:
     return finish_audit(annotate_lines(lines).agg(*audit_aggregates()))
 
 
+def rows_left_after_rules(reason_col: str = "Reason") -> dict[str, Column]:
+    """Conditions for a line to be left before any rule and after each of the first four."""
+    reason = F.col(reason_col)
+    names = ("raw", "not_cancelled", "identified", "dated", "numeric")
+    return {name: reason.isNull() | reason.isin(*REASONS[k:]) for k, name in enumerate(names)}
+
+
 def require_rows(df: DataFrame, what: str = "cleaned invoice lines") -> None:
     """Fail when ``df`` is empty: nothing downstream is meaningful then."""
     if df.isEmpty():

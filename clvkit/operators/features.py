@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clvkit.functions import elapsed_days, money
 from clvkit.operators.quantiles import exact_quantiles
+from clvkit.sources.schemas import FS10
 
 INF = float("inf")
 
@@ -164,3 +165,8 @@ def add_orders_per_year(customers: DataFrame) -> DataFrame:
         "TotalOrdersPerTenure",
         F.try_divide(F.col("NumberOfOrders").cast("double"), F.col("Tenure") / F.lit(365.25)),
     )
+
+
+def candidate_features(labelled: DataFrame) -> DataFrame:
+    """``CustomerID``, the ten candidate features and ``CLV`` of labelled customers."""
+    return add_orders_per_year(labelled).select("CustomerID", *FS10, "CLV")

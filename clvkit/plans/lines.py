@@ -112,21 +112,7 @@ def label_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineer_clv_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled customers with the ten-feature candidate set."""
-    lab = features.add_orders_per_year(common.labelled(spark, data_dir))
-    return lab.select(
-        "CustomerID",
-        "TotalPurchaseAmount",
-        "AvgOrderValue",
-        "TotalTransactions",
-        "NumberOfOrders",
-        "Recency",
-        "Tenure",
-        "Frequency",
-        "AvgDaysBetweenOrders",
-        "TotalOrdersPerTenure",
-        "MonetaryValue",
-        "CLV",
-    )
+    return features.candidate_features(common.labelled(spark, data_dir))
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,16 +23,25 @@ from pyspark.sql import functions as F
 from clvkit.functions import is_finite
 from clvkit.operators import models as M
 from clvkit.operators import segments, selection
-from clvkit.operators.features import add_orders_per_year, label_customers
+from clvkit.operators.cleaning import annotate_lines, cleaned_from_annotated, rows_left_after_rules
+from clvkit.operators.features import candidate_features, label_customers
 from clvkit.operators.sampling import holdout_split
+from clvkit.operators.stage_counts import StageCounts
 from clvkit.plans import artifacts, common
 from clvkit.plans.scoring import export_report
 from clvkit.sources.model_store import score_rows
-from clvkit.sources.schemas import FS10, SNAPSHOT_FEATURES
+from clvkit.sources.schemas import FS10, LINE_TEXT_COLUMNS, SNAPSHOT_FEATURES
 from clvkit.sources.sinks import read_newest, write_and_read, write_table
 from clvkit.workspace import stage
 
 
+#: Stages of a full run whose rows are counted, and their titles in the report.
+STAGES = {
+    "raw": "raw", "not_cancelled": "not cancelled", "identified": "identified", "dated": "dated", "numeric": "numeric",
+    "cleaned": "cleaned", "customers": "customers", "train": "train", "test": "test", "tiered": "tiered",
+}
+
+
 class PipelineStepError(RuntimeError):
     """A pipeline step failed; ``step`` names it and the cause is chained."""
 
@@ -95,12 +104,13 @@ def choose_features(rows: DataFrame, candidates, target: str, k: int) -> tuple[l
 
 
 def _fit(spark: SparkSession, rows: DataFrame, key: str, features: list[str], cfg: PipelineConfig,
-         model_path: str) -> tuple[PipelineModel, DataFrame]:
+         model_path: str, counts: StageCounts) -> tuple[PipelineModel, DataFrame]:
     """The value model fitted on the training part of ``rows``, and the rows it came from."""
     with step("split"):
         split = holdout_split(spark, rows, key, cfg.test_size, cfg.random_state)
         labelled = rows.select(key, *[F.col(c).cast("double").alias(c) for c in features], F.col("CLV").alias("label"))
-        frame = stage(M.by_key(labelled.join(split, key), key), spark, "pipeline-frame")
+        parts = {part: F.col("Split") == part for part in ("train", "test")}
+        frame = stage(counts.watch(M.by_key(labelled.join(split, key), key), len(features), **parts), spark, "pipeline-frame")
     with step("train"):
         train = frame.where(F.col("Split") == "train")
         return artifacts.model(spark, model_path, lambda: M.fit(M.BOOSTED, train, features, boost=cfg.boost)), frame
@@ -112,38 +122,63 @@ def _tiers(rows: DataFrame, cfg: PipelineConfig) -> DataFrame:
 
 
 def _fit_score_tier(spark: SparkSession, rows: DataFrame, key: str, features: list[str], cfg: PipelineConfig,
-                    model_path: str):
-    model, frame = _fit(spark, rows, key, features, cfg, model_path)
+                    model_path: str, counts: StageCounts):
+    model, frame = _fit(spark, rows, key, features, cfg, model_path, counts)
     with step("evaluate"):
         scored = model.transform(frame)
         test = M.regression_metrics(scored.where(F.col("Split") == "test")).first()
     return _tiers(scored.select(key, F.col("prediction").alias("Predicted_CLV")), cfg), test
 
 
-def _training_customers(spark: SparkSession, data_dir: str, cfg: PipelineConfig) -> tuple[DataFrame, list[str], DataFrame, str]:
+def _counted_lines(spark: SparkSession, data_dir: str, counts: StageCounts) -> DataFrame:
+    """Cleaned lines; the lines left after each cleaning rule are counted on the way."""
+    annotated = annotate_lines(common.raw_lines(spark, data_dir))
+    annotated = counts.watch(annotated, len(LINE_TEXT_COLUMNS), **rows_left_after_rules(), cleaned=F.col("Reason").isNull())
+    lines = cleaned_from_annotated(annotated)
+    counts.columns["cleaned"] = len(lines.columns)
+    return lines
+
+
+def _settle_line_counts(spark: SparkSession, data_dir: str, cust: DataFrame, counts: StageCounts) -> None:
+    """Count the lines again if the counts don't fit the customer table.
+
+    Lines are read before a shuffle.  If an executor is lost there, some are
+    read twice, and the running counts then hold them twice.
+    """
+    if counts.rows()["cleaned"] != cust.agg(F.sum("TotalTransactions")).first()[0]:
+        lines = annotate_lines(common.raw_lines(spark, data_dir))
+        rules = {**rows_left_after_rules(), "cleaned": F.col("Reason").isNull()}
+        counts.fixed |= lines.agg(*[F.count_if(c).alias(name) for name, c in rules.items()]).first().asDict()
+
+
+def _training_customers(spark: SparkSession, data_dir: str, cfg: PipelineConfig,
+                        counts: StageCounts) -> tuple[DataFrame, list[str], DataFrame, str]:
     """Labelled customers from raw lines, the chosen features, all scores and the model's place."""
     with step("load_and_clean"):
-        lines = common.clean(spark, data_dir)
+        lines = _counted_lines(spark, data_dir, counts)
     with step("aggregate"):
         cust = common.customers_from_clean(spark, lines)
+        _settle_line_counts(spark, data_dir, cust, counts)
     with step("engineer"):
-        eng = stage(add_orders_per_year(label_customers(cust)), spark, "pipeline-features")
+        eng = stage(counts.watch(candidate_features(label_customers(cust)), customers=None), spark, "pipeline-features")
     with step("select_features"):
         chosen, scores = choose_features(eng, FS10, "CLV", cfg.n_features)
     return eng, chosen, scores, artifacts.artifact_path(spark, data_dir, model_name("full-run", chosen, cfg))
 
 
 def _run_full(spark: SparkSession, data_dir: str, cfg: PipelineConfig, stamp: str) -> tuple[DataFrame, dict]:
-    eng, chosen, scores, model_path = _training_customers(spark, data_dir, cfg)
-    out, test = _fit_score_tier(spark, eng, "CustomerID", chosen, cfg, model_path)
+    counts = StageCounts()
+    eng, chosen, scores, model_path = _training_customers(spark, data_dir, cfg, counts)
+    out, test = _fit_score_tier(spark, eng, "CustomerID", chosen, cfg, model_path, counts)
     with step("export"):
-        out = stage(out, spark, "pipeline-detail")
+        out = stage(counts.watch(out, tiered=None), spark, "pipeline-detail")
         detail_path, summary_path = export_report(spark, common.out_path(spark, data_dir, "pipeline/reports"), out, stamp)
     facts = {
-        "customers": out.count(),
+        "customers": counts.rows()["tiered"],
         "test_r2": test["R2"] if test else None,
         "test_rmse": test["RMSE"] if test else None,
         "scores": scores,
+        "stages": counts.table(spark, STAGES),
         "detail_path": detail_path,
         "summary_path": summary_path,
     }
@@ -159,8 +194,9 @@ def score_new_customers(spark: SparkSession, data_dir: str, config: dict | None
     written to a table of their own.
     """
     cfg = PipelineConfig.from_dict(config)
-    eng, chosen, _, model_path = _training_customers(spark, data_dir, cfg)
-    model, _ = _fit(spark, eng, "CustomerID", chosen, cfg, model_path)
+    counts = StageCounts()
+    eng, chosen, _, model_path = _training_customers(spark, data_dir, cfg, counts)
+    model, _ = _fit(spark, eng, "CustomerID", chosen, cfg, model_path, counts)
     root = common.out_path(spark, data_dir, "new_customers")
     with step("predict"):
         scored, unscored = score_rows(model, chosen, common.latest_snapshots(spark, data_dir) if customers is None else customers)
@@ -180,10 +216,19 @@ def run_full_clv(spark: SparkSession, data_dir: str, config: dict | None = None,
     return out
 
 
+def stage_row_counts(spark: SparkSession, data_dir: str, config: dict | None = None) -> DataFrame:
+    """Rows and columns that each stage of a full run passed on; carries out the run."""
+    cfg = PipelineConfig.from_dict(config)
+    out, facts = _run_full(spark, data_dir, cfg, new_stamp())
+    _remember(spark, data_dir, out, facts)
+    return facts["stages"]
+
+
 def _remember(spark: SparkSession, data_dir: str, out: DataFrame, facts: dict) -> None:
     path = artifacts.artifact_path(spark, data_dir, "full_run")
     write_table(out, f"{path}/detail")
     write_table(facts["scores"], f"{path}/scores")
+    write_table(facts["stages"], f"{path}/stages")
     rows = [("customers", float(facts["customers"]), None), ("test_r2", facts["test_r2"], None),
             ("test_rmse", facts["test_rmse"], None), ("detail_path", None, facts["detail_path"]),
             ("summary_path", None, facts["summary_path"])]
@@ -246,7 +291,7 @@ def run_from_customer_table(spark: SparkSession, data_dir: str, config: dict | N
             cond = cond & is_finite(F.col(c).cast("double"))
         rows = stage(labels.where(cond), spark, "pipeline-extracts")
     model_path = artifacts.artifact_path(spark, data_dir, model_name("from-customers", chosen, cfg))
-    out, _ = _fit_score_tier(spark, rows, "customer_id", chosen, cfg, model_path)
+    out, _ = _fit_score_tier(spark, rows, "customer_id", chosen, cfg, model_path, StageCounts())
     with step("export"):
         out = stage(out.withColumnRenamed("customer_id", "CustomerID"), spark, "pipeline-extract-detail")
         export_report(spark, f"{root}/reports", out, stamp)
