@@ -4,6 +4,7 @@
   single row (constant columns are divided by 1).
 * ``f_scores``: univariate regression F-scores from one aggregate of central
   moments, one output row per feature.
+* ``explained_by_earlier``: which features only repeat others.
 * ``rank_scores``: descending ranks with a relative tie tolerance in which the
   later feature of the candidate list wins.
 * ``recursive_elimination``: refits a regression forest and drops the least
@@ -69,6 +70,39 @@ def f_scores(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     return moments.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def explained_by_earlier(df: DataFrame, features: Sequence[str], limit: float = 0.999999) -> DataFrame:
+    """``Feature, Explained, Redundant, Position``: what each feature adds to those kept before it.
+
+    ``Explained`` is the share of the feature's variance that the best linear
+    function of the features kept so far explains; at ``limit`` or above it the
+    feature is redundant and not kept.  All covariances come from one aggregate,
+    and a Cholesky factorisation that leaves out redundant features gives the
+    shares, so only a small matrix reaches the driver.
+    """
+    x = [F.col(c).cast("double") for c in features]
+    pairs = [(i, j) for i in range(len(x)) for j in range(i + 1)]
+    # Features of very different size are brought to unit scale first.
+    scale = df.agg(*[F.max(F.abs(c)).alias(f"m{i}") for i, c in enumerate(x)]).first()
+    unit = [c / F.lit(m) if m else c for c, m in zip(x, scale)]
+    found = df.agg(*[F.covar_pop(unit[i], unit[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
+    cov = {pair: value or 0.0 for pair, value in zip(pairs, found)}
+    kept: list[int] = []
+    factor: dict[tuple[int, int], float] = {}
+    rows = []
+    for i, name in enumerate(features):
+        own, left = cov[i, i], cov[i, i]
+        for at, j in enumerate(kept):
+            shared = cov[i, j] - sum(factor[i, k] * factor[j, k] for k in kept[:at])
+            factor[i, j] = shared / factor[j, j]
+            left -= factor[i, j] ** 2
+        explained = min(1.0, max(0.0, 1 - left / own)) if own > 0 else 1.0
+        if explained < limit:
+            factor[i, i] = left**0.5
+            kept.append(i)
+        rows.append((name, explained, explained >= limit, i))
+    return df.sparkSession.createDataFrame(rows, "Feature string, Explained double, Redundant boolean, Position int")
+
+
 def rank_scores(scores: DataFrame, k: int) -> DataFrame:
     """Add ``Rank`` (1..n, no gaps) and ``Selected`` (Rank <= k).
 

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvkit.operators import models as M
+from clvkit.operators import selection
+from clvkit.operators.features import candidate_features
+from clvkit.operators.outliers import flag_outliers
 from clvkit.operators.quantiles import exact_quantiles
 from clvkit.operators.rowindex import with_row_index
 from clvkit.operators.sampling import assign_folds, holdout_split as split_rows
-from clvkit.operators.selection import standardize
 from clvkit.plans import artifacts, common
 from clvkit.sources.model_store import load_model, score_rows
-from clvkit.sources.schemas import FS5
+from clvkit.sources.schemas import FS5, FS7, FS10
 from clvkit.sources.sinks import write_and_read, write_table
 from clvkit.sources.tables import require_columns
 from clvkit.workspace import stage
@@ -60,7 +62,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients of CLV on the standardized five features."""
-    scaled = standardize(model_frame(spark, data_dir), FEATURES, keep=["label"])
+    scaled = selection.standardize(model_frame(spark, data_dir), FEATURES, keep=["label"])
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(scaled)
     lr = LinearRegression(solver="normal", regParam=0.0, standardization=False).fit(vectors)
     rows = [("intercept", float(lr.intercept))] + [(f, float(c)) for f, c in zip(FEATURES, lr.coefficients.toArray())]
@@ -360,9 +362,6 @@ def feature_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the labelled customer table, the F-score table and the elimination
     rank table; returns one row per candidate with both selections.
     """
-    from clvkit.operators import selection
-    from clvkit.sources.schemas import FS7
-
     root = common.out_path(spark, data_dir, "feature_selection")
     lab = write_and_read(spark, common.labelled(spark, data_dir), f"{root}/labelled_customers")
     scores = selection.rank_scores(selection.f_scores(lab, FS7, "CLV"), 5)
@@ -376,3 +375,27 @@ def feature_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rfe = write_and_read(spark, rfe.select("Feature", "Ranking", F.col("Selected").alias("RFE")), f"{root}/rfe_rankings")
     return scores.join(rfe, "Feature").orderBy("Position").select("Feature", "Score", "KBest", "Ranking", "RFE")
+
+
+def prepare_model_features(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Drop candidate features that only repeat others, pick the ``k`` strongest, write the modelling table."""
+    rows = stage(candidate_features(common.labelled(spark, data_dir)), spark, "candidates")
+    known = selection.explained_by_earlier(rows, FS10)
+    scores = selection.f_scores(rows, FS10, "CLV")
+    ranked = selection.rank_scores(scores.join(known.where("not Redundant"), "Feature", "left_semi"), k)
+    report = stage(
+        known.join(scores.select("Feature", "Score"), "Feature").join(ranked.select("Feature", "Selected"), "Feature", "left")
+        .select("Position", "Feature", "Explained", "Redundant", "Score", F.coalesce("Selected", F.lit(False)).alias("Selected")),
+        spark, "feature-report",
+    )
+    chosen = [r["Feature"] for r in report.where("Selected").orderBy("Position").collect()]
+    write_table(rows.select("CustomerID", *chosen, "CLV"), common.out_path(spark, data_dir, "model_features"))
+    return report.orderBy("Position").drop("Position")
+
+
+def set_aside_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how unusual every customer is; write the outliers for review and the others for training."""
+    rows = stage(flag_outliers(spark, common.labelled(spark, data_dir), "CustomerID", FS7), spark, "outliers")
+    write_table(rows.where("Outlier"), common.out_path(spark, data_dir, "outliers/review"))
+    write_table(rows.where("not Outlier").drop("Score", "Outlier"), common.out_path(spark, data_dir, "outliers/training"))
+    return rows.select("CustomerID", "Score", "Outlier")
