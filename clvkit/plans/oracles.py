@@ -5,7 +5,7 @@ Each statement runs over views named after the stored tables
 ``segment_playbook``) and returns the same rows as the job of the same name.
 """
 
-from clvkit.plans import lines_sql, scoring_sql, snapshots_sql
+from clvkit.plans import lines_sql, reports_sql, scoring_sql, snapshots_sql
 
 ORACLES = {
     "clean_invoice_lines": lines_sql.CLEAN_INVOICE_LINES,
@@ -50,4 +50,8 @@ ORACLES = {
     "tier_migration": scoring_sql.TIER_MIGRATION,
     "tier_revenue_from_lines": scoring_sql.TIER_REVENUE_FROM_LINES,
     "export_tier_report": scoring_sql.EXPORT_TIER_REPORT,
+    "preview_customers": reports_sql.PREVIEW_CUSTOMERS,
+    "revenue_subtotals": reports_sql.REVENUE_SUBTOTALS,
+    "cohort_value": reports_sql.COHORT_VALUE,
+    "trace_scores_to_features": reports_sql.TRACE_SCORES_TO_FEATURES,
 }
