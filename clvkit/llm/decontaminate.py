@@ -3,7 +3,8 @@
 Shared five-word seeds, found with running hashes, tell which test items may
 stand in a document.  The longest common run of words is marked, then the
 longest of what is left, and so on; marked runs never overlap.  An item leaks
-if the marked runs cover enough of it, in whatever order they stand.
+if the marked runs cover enough of it, in whatever order they stand.  An item
+shorter than a seed leaks if all its words stand in a row.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from clvkit.llm.hashing import byte_codes, hash_windows, hash_words
 
 SHORTEST_RUN = 5
 COVERAGE = 0.5
+#: Shorter items are common phrases; they are reported, but no document is dropped for them.
+LEAST_DROPPED = 4
 #: Characters of test items held in memory at once; a larger benchmark is searched in blocks.
 BLOCK_CHARS = 16_000_000
 _CODES = byte_codes(fold_case=True, alphanumeric=True)
@@ -51,9 +54,21 @@ class Benchmark:
         self.seeds = values[order]
         self.owner = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])[order]
         self.place = np.concatenate([*(np.arange(len(s)) for s in seeds), np.empty(0, np.int64)])[order]
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item, words in enumerate(self.items):
+            if 0 < len(words) < SHORTEST_RUN:
+                self.short.setdefault(len(words), {}).setdefault(int(hash_windows(words, len(words))[0]), []).append(item)
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.seeds >> np.uint64(64 - _FILTER_BITS)] = True
 
+    def whole_items(self, words: np.ndarray) -> Iterator[int]:
+        """Items shorter than a seed whose words all stand in a row."""
+        for size, known in self.short.items():
+            if len(words) >= size:
+                windows = hash_windows(words, size)
+                for value in np.unique(windows[np.isin(windows, np.fromiter(known, np.uint64, len(known)))]):
+                    yield from known[int(value)]
+
     def shared_seeds(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each item that shares a seed: its number, and the seeds' places in text and item."""
         if len(words) < SHORTEST_RUN:
@@ -102,8 +117,9 @@ def tile(text_at: np.ndarray, item_at: np.ndarray, item_words: int) -> list[tupl
 
 def find_leaks(text: str | None, benchmark: Benchmark, coverage: float = COVERAGE) -> list[Leak]:
     """Items whose words are covered to at least ``coverage`` by runs of the text."""
-    leaks = []
-    for item, text_at, item_at in benchmark.shared_seeds(words_of(text)):
+    words = words_of(text)
+    leaks = [Leak(item, 1.0, len(benchmark.items[item]), 1) for item in benchmark.whole_items(words)]
+    for item, text_at, item_at in benchmark.shared_seeds(words):
         total = len(benchmark.items[item])
         tiles = tile(text_at, item_at, total)
         covered = sum(size for _, _, size in tiles)
@@ -125,7 +141,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE)
 
     Columns: ``doc_id``, ``item_id``, ``coverage`` of the item's words, ``words``
     covered and the number of ``runs``.  Clean documents have no row.  Null texts
-    have no words; items of fewer than five words are never reported.
+    have no words, and an item without words is never found.
     """
     found = None
     for block in _blocks(items):
@@ -148,14 +164,18 @@ def leaked_items(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE)
 
 
 def drop_leaking(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """The documents in which no test item leaks, all columns unchanged."""
+    """The documents in which no test item of four or more words leaks, all columns unchanged.
+
+    A null text or one without words holds no item and stays.
+    """
     for block in _blocks(items):
         shared = docs.sparkSession.sparkContext.broadcast(Benchmark(block["text"].tolist()))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = batch.column("text").to_pylist()
-                yield batch.filter(pa.array([not find_leaks(t, shared.value, coverage) for t in texts], pa.bool_()))
+                clean = [all(leak.words < LEAST_DROPPED for leak in find_leaks(t, shared.value, coverage)) for t in texts]
+                yield batch.filter(pa.array(clean, pa.bool_()))
 
         docs = docs.mapInArrow(run, docs.schema)
     return docs

@@ -7,7 +7,9 @@ body to it join in if they are as dense as the least dense element on that path.
 Text that stands directly between elements counts as an element of its own,
 together with the inline elements around it.
 Elements that say by tag, role or class that they are not part of the article
-(menus, adverts, notices, forms, comments) are left out first.
+(menus, adverts, notices, forms, comments) are left out first.  A form or an
+element with such a class stays if it is a wrapper: if it holds the largest
+``article`` or ``main`` of the page, or nearly all of its text.
 """
 
 from __future__ import annotations
@@ -25,16 +27,22 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 "
     "h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
+#: Elements without text of the article; those in PAGE_PARTS hold text of the page.
+PAGE_PARTS = frozenset("nav aside footer menu dialog".split())
 DROPPED = frozenset(
-    "head script style noscript template nav aside form footer button select textarea iframe svg canvas object menu "
-    "dialog input".split()
-)
+    "head script style noscript template button select textarea iframe svg canvas object input".split()
+) | PAGE_PARTS
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar toolbar".split())
-CLASSES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|sidebar|menu|nav|navbar|"
-    r"navigation|breadcrumbs?|comments?|disqus|repl(?:y|ies)|related|shar(?:e|ing)|social|newsletter|subscribe|popup|"
-    r"modal|footer|masthead|toolbar|pagination|pager)(?:$|[\s_-])", re.I,
+#: Words that name such elements, as the first or last part of a class or id.
+NAMES = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|sidebar|menu|nav|navbar|navigation|"
+    r"breadcrumbs?|comments?|disqus|repl(?:y|ies)|related|shar(?:e|ing)|social|newsletter|subscribe|popup|modal|footer|"
+    r"masthead|toolbar|pagination|pager", re.I,
 )
+#: "has-sidebar" and "post-with-comments" name elements around what they mention.
+AROUND = frozenset(("has", "with", "no", "without"))
+#: Share of the page's text that makes an element a wrapper.
+WRAPPED = 0.9
 HEADINGS = frozenset(("h1", "h2", "h3"))
 #: Tag of the elements made for text that stands directly between others.
 RUN = "#run"
@@ -46,14 +54,28 @@ CLOSES = {
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "kept", "chars", "tags", "link_chars", "link_tags", "density", "total", "inline")
+    __slots__ = (
+        "tag", "parent", "parts", "kept", "doubtful", "whole", "chars", "tags", "link_chars", "link_tags", "density", "total",
+        "inline",
+    )
 
-    def __init__(self, tag: str, parent: Node | None, kept: bool):
-        self.tag, self.parent, self.kept, self.parts = tag, parent, kept, []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+    def __init__(self, tag: str, parent: Node | None, kept: bool, doubtful: bool = False):
+        self.tag, self.parent, self.kept, self.doubtful, self.parts = tag, parent, kept, doubtful, []
+        self.whole = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
         self.inline = tag not in BLOCKS
 
+    def tags_below(self, tag: str) -> bool:
+        """Whether an element of this tag stands somewhere below."""
+        todo = [self]
+        while todo:
+            for part in todo.pop().parts:
+                if isinstance(part, Node):
+                    if part.tag == tag:
+                        return True
+                    todo.append(part)
+        return False
+
     def count(self, child: Node) -> None:
         """Add the text and tags of a child."""
         link = child.tag == "a"
@@ -63,6 +85,15 @@ class Node:
         self.link_tags += child.link_tags + link
 
 
+def _names_other_part(value: str) -> bool:
+    """Whether a class or id says that an element isn't part of the article."""
+    for name in value.split():
+        parts = re.split("[-_]+", name.strip("-_").lower())
+        if not AROUND.intersection(parts[:-1]) and (NAMES.fullmatch(parts[0]) or NAMES.fullmatch(parts[-1])):
+            return True
+    return False
+
+
 class _Tree(HTMLParser):
     """Builds the element tree; ``closed`` lists elements children first."""
 
@@ -78,7 +109,7 @@ class _Tree(HTMLParser):
             done, self.open = self.open, self.open.parent
             self.articles -= done.tag in ("article", "main")
             if done.kept:
-                self.open.count(done)
+                self.open.whole += done.whole
                 self.closed.append(done)
             if done is node:
                 return
@@ -94,13 +125,10 @@ class _Tree(HTMLParser):
     def _wanted(self, tag: str, attrs) -> bool:
         if tag in DROPPED or tag == "header" and not self.articles:
             return False
-        if tag in ("article", "main"):
-            return True
-        for name, value in attrs:
+        for name, value in attrs if tag not in ("article", "main") else ():
             if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ROLES:
                 return False
-            if value and (name in ("class", "id") and CLASSES.search(value)
-                          or name == "style" and "display:none" in value.replace(" ", "").lower()):
+            if value and name == "style" and "display:none" in value.replace(" ", "").lower():
                 return False
         return True
 
@@ -111,7 +139,8 @@ class _Tree(HTMLParser):
             self._close_to(node)
         elif tag in BLOCKS and (node := self._find({"p"}, {"table", "button"})):
             self._close_to(node)
-        node = Node(tag, self.open, self.open.kept and self._wanted(tag, attrs))
+        named = any(value and name in ("class", "id") and _names_other_part(value) for name, value in attrs)
+        node = Node(tag, self.open, self.open.kept and self._wanted(tag, attrs), tag == "form" or named)
         if node.kept:
             self.open.parts.append(node)
         if tag in VOID:
@@ -133,6 +162,7 @@ class _Tree(HTMLParser):
         if self.open.kept:
             self.open.parts.append(data)
             size = len(data.strip())
+            self.open.whole += size
             self.open.chars += size
             if self.open.tag == "a":
                 self.open.link_chars += size
@@ -146,6 +176,24 @@ class _Tree(HTMLParser):
             self._close_to(top)
         return self.root
 
+    def leave_out_other_parts(self) -> None:
+        """Drop doubtful elements that aren't wrappers, and count what is left."""
+        named = [n for n in self.closed if n.tag in ("article", "main")]
+        wrapper = max((n for n in named if not n.doubtful), key=lambda n: n.whole, default=None)
+        while wrapper is not None:
+            wrapper.doubtful = False
+            wrapper = wrapper.parent
+        for node in named:
+            node.doubtful = False
+        for node in self.closed:
+            if node.doubtful and (node.whole < WRAPPED * self.root.whole or not node.tags_below("p")):
+                node.kept = False
+            else:
+                node.parent.count(node)
+        for node in [*self.closed, self.root]:
+            node.parts = [p for p in node.parts if isinstance(p, str) or p.kept]
+        self.closed = [n for n in self.closed if n.kept]
+
 
 def _density(node: Node, body_links: float) -> float:
     """Characters per tag, divided down as links take a larger share of the element."""
@@ -215,6 +263,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     body = tree.finish()
+    tree.leave_out_other_parts()
     body_links = body.link_chars / max(body.chars, 1)
     best = body
     for node in [*tree.closed, body]:
@@ -223,8 +272,10 @@ def main_text(html: str | None) -> str:
         if inner:
             node.inline = node.inline and all(p.inline for p in inner)
             _join_runs(node, body_links)
-        node.total = sum(p.density for p in node.parts if isinstance(p, Node)) or node.density
-        if node.total > best.total:
+        # Only blocks split an element; inline parts of a paragraph don't.
+        blocks = any(not p.inline for p in inner)
+        node.total = blocks and sum(p.density for p in node.parts if isinstance(p, Node)) or node.density
+        if node.total > best.total and not node.inline:
             best = node
     node = best
     while node is not None:  # a run of text, or an element that calls itself the article, is taken whole

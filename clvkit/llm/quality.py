@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Common short words of English, German, French and Spanish running text.
+#: Languages whose common short words are listed below; texts in others aren't judged by them.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in a is that it was for on are as with they be at have this from by not or an but had what were "
     "der die das und ist in zu den von mit sich des auf für im nicht ein eine als auch dem es an werden aus er hat "
@@ -39,7 +40,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("word_length", "word_chars / n_words", 2.0, 15.0),
     Rule("symbols_per_word", "n_symbols / n_words", None, 0.1),
-    Rule("stop_word_share", "n_stop_words / n_words", 0.04, None),
+    Rule("stop_word_share", "coalesce(n_stop_words, n_words) / n_words", 0.04, None),
     Rule("duplicate_line_share", "n_dup_lines / n_lines", None, 0.5),
 )
 
@@ -48,7 +49,8 @@ def _repeated_words(words: Column, count: Column) -> dict[str, Column]:
     """Steps that count the words lying in three-word windows found twice or more.
 
     Each window becomes one number: the upper bits of its hash, then its
-    position.  Sorting the numbers puts equal windows side by side.
+    position.  Sorting the numbers puts equal windows side by side; windows that
+    agree in those bits are compared by their whole hashes.
     """
     span = F.expr("shiftleft(1L, cast(ceil(log2(greatest(n_words, 2))) as int))")
     window = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
@@ -59,7 +61,10 @@ def _repeated_words(words: Column, count: Column) -> dict[str, Column]:
             lambda i: window(i).bitwiseAND(-F.col("_span")).bitwiseOR(i.cast("long")),
         )),
     )
-    same = lambda a, b: F.coalesce(a.bitwiseAND(-F.col("_span")) == b.bitwiseAND(-F.col("_span")), F.lit(False))
+    place = lambda mark: mark.bitwiseAND(F.col("_span") - 1).cast("int")
+    same = lambda a, b: F.coalesce(a.bitwiseAND(-F.col("_span")) == b.bitwiseAND(-F.col("_span")), F.lit(False)) & (
+        window(place(a)) == window(place(b))
+    )
     found = F.filter(
         F.col("_marks"),
         lambda x, i: same(x, F.get(F.col("_marks"), i - 1)) | same(x, F.get(F.col("_marks"), i + 1)),
@@ -76,14 +81,21 @@ def _repeated_words(words: Column, count: Column) -> dict[str, Column]:
     return {"_span": span, "_marks": marks, "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long")}
 
 
-def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
+def _language(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
+
+
+def text_statistics(docs: DataFrame, text: str = "text", language: Column | None = None) -> DataFrame:
     """Add word, symbol, stop-word and line counts of the whole text.
 
     Words are runs of characters other than ASCII white space.  Adds
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_stop_words``, ``n_lines``
     (lines that have a word), ``n_dup_lines`` (those equal to an earlier line)
-    and ``n_repeat_words``, all long.
+    and ``n_repeat_words``, all long.  ``n_stop_words`` is null unless
+    ``language`` (by default the column ``lang``, if there is one) names one with
+    a list of stop words.
     """
+    listed = (_language(docs) if language is None else language).isin(*STOP_WORD_LANGUAGES)
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     staged = docs.withColumns({"_words": F.array_remove(F.split(whole, BLANK), ""), "_lines": lines})
@@ -91,7 +103,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)).cast("long"),
-        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(*STOP_WORDS))).cast("long"),
+        "n_stop_words": F.when(listed, F.size(F.filter("_words", lambda w: w.isin(*STOP_WORDS)))).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
     })
@@ -117,10 +129,11 @@ def apply_rules(stats: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents that pass all rules, their columns unchanged.
+    """The documents that pass all rules, their columns unchanged; null and empty texts go.
 
     A filter would be pushed below the projections and repeat every statistic
     for each of its uses, so kept rows are emitted from a one-element array.
     """
-    judged = apply_rules(text_statistics(docs.select(F.struct("*").alias("_row"), F.col("text"))), rules)
+    rows = docs.select(F.struct("*").alias("_row"), F.col("text"), _language(docs).alias("_lang"))
+    judged = apply_rules(text_statistics(rows, language=F.col("_lang")), rules)
     return judged.select(F.explode(F.when(F.col("kept"), F.array("_row"))).alias("_row")).select("_row.*")

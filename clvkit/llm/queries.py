@@ -7,7 +7,6 @@ Each function takes a session and the folder that holds ``documents``,
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,16 +15,16 @@ from clvkit.llm import (
     sharding,
 )
 from clvkit.sources.tables import table_path
-from clvkit.workspace import workspace_root
+from clvkit.workspace import state_dir
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def new_ledger(spark: SparkSession) -> str:
-    """Folder of a new, empty secret ledger."""
-    return f"{workspace_root(spark)}/secret-ledger-{uuid.uuid4().hex[:12]}"
+def secret_ledger(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the secret ledger of ``data_dir``, which all scans of its texts share."""
+    return f"{state_dir(spark, data_dir)}/secret-ledger"
 
 
 def vocabulary() -> str:
@@ -40,7 +39,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, with their places."""
-    return secrets.summarise(secrets.scan_versions(read(spark, data_dir, "documents"), new_ledger(spark)))
+    return secrets.summarise(secrets.scan_versions(read(spark, data_dir, "documents"), secret_ledger(spark, data_dir)))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +49,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and quality verdict of every document."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.apply_rules(quality.text_statistics(docs)).drop("text")
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return quality.apply_rules(quality.text_statistics(docs)).drop("text", "lang")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ holds the blob.  All steps are built-in Spark expressions.
 
 from __future__ import annotations
 
+import hashlib
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,10 +46,14 @@ RULES = (
     SecretRule("web_token", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", 0, 1, r"eyJ[\w-]+\.eyJ"),
 )
 BASE_KINDS = ("assign", "access", "hex")
-RULE_VERSION = "3"
 _SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
 
+def rule_version() -> str:
+    """Names the present rules; changing any of them has all texts scanned again."""
+    return hashlib.sha1(repr(RULES).encode()).hexdigest()[:12]
+
+
 def _rule_spans(text: Column, rule: SecretRule, rank: int) -> Column:
     """Spans of one rule, in code points, end exclusive.
 
@@ -89,15 +94,15 @@ def scan_versions(versions: DataFrame, ledger: str, text: str = "text") -> DataF
     ``ledger`` is the folder of the ledger table; it is made on first use and
     grows with each run.  A null text counts as empty.
     """
-    spark = versions.sparkSession
-    columns = [F.col("blob"), F.lit(RULE_VERSION).alias("rule_version"), find_spans(F.col("_text")).alias("findings")]
+    spark, version = versions.sparkSession, rule_version()
+    columns = [F.col("blob"), F.lit(version).alias("rule_version"), find_spans(F.col("_text")).alias("findings")]
     addressed = versions.withColumn("_text", F.coalesce(F.col(text), F.lit(""))).withColumn("blob", F.sha2("_text", 256))
     texts = addressed.select("blob", "_text")
     texts.limit(0).select(*columns).write.mode("append").parquet(ledger)
-    seen = spark.read.parquet(ledger).where(F.col("rule_version") == RULE_VERSION)
+    seen = spark.read.parquet(ledger).where(F.col("rule_version") == version)
     unseen = texts.dropDuplicates(["blob"]).join(seen.select("blob"), "blob", "left_anti")
     unseen.select(*columns).write.mode("append").parquet(ledger)
-    known = spark.read.parquet(ledger).where(F.col("rule_version") == RULE_VERSION)
+    known = spark.read.parquet(ledger).where(F.col("rule_version") == version)
     found = known.where(F.size("findings") > 0).dropDuplicates(["blob"]).select("blob", "findings")
     joined = addressed.drop("_text").join(found, "blob", "left")
     return joined.withColumn("findings", F.coalesce("findings", F.array().cast(f"array<{_SPAN}>")))
