@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from clvkit.llm import decontaminate, ngram_join, packing, quality, secrets
-from clvkit.llm.queries import new_ledger, read, vocabulary
+from clvkit.llm.queries import read, secret_ledger, vocabulary
 from clvkit.workspace import workspace_root
 
 
@@ -33,7 +33,7 @@ def drop_leaking(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
-    return secrets.mask_secrets(docs, new_ledger(spark))
+    return secrets.mask_secrets(docs, secret_ledger(spark, data_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
