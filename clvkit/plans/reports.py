@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvkit.functions import is_finite, nan_to_null, round_half_even
-from clvkit.operators import segments, visits
+from clvkit.operators import baskets, segments, visits
 from clvkit.operators.asof import join_best_known
 from clvkit.operators.features import clv_formula, label_customers
 from clvkit.operators.models import regression_metrics
@@ -74,3 +74,8 @@ def trace_scores_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = regression_metrics(rows.where(is_finite(F.col("Error"))), "KnownCLV", "Predicted_CLV", ["run_id"])
     write_table(errors.withColumnRenamed("Rows", "Pairs"), common.out_path(spark, data_dir, "traced_run_errors"))
     return rows
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that at least one in a thousand baskets hold together."""
+    return baskets.related_products(common.clean(spark, data_dir))

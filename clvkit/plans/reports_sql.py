@@ -1,6 +1,6 @@
 """DuckDB statements of the reports on customers over time."""
 
-from clvkit.plans.lines_sql import BUILD_CUSTOMER_FEATURES, CLEAN_INVOICE_LINES, LABEL_CUSTOMERS
+from clvkit.plans.lines_sql import ANNOTATED_LINES, BUILD_CUSTOMER_FEATURES, CLEAN_INVOICE_LINES, LABEL_CUSTOMERS
 from clvkit.plans.scoring_sql import RUN_SCORES
 
 # The first five customers, ids of digits first and by size.
@@ -54,3 +54,27 @@ SELECT run_id, CustomerID, scored_at, Predicted_CLV, as_of, extracted_at,
        CASE WHEN isfinite(c) THEN c END AS KnownCLV, Predicted_CLV - CASE WHEN isfinite(c) THEN c END AS Error
 FROM k
 """
+
+# Products that share at least one in a thousand baskets.
+RELATED_PRODUCTS = f"""
+WITH s AS (SELECT DISTINCT Invoice, StockCode FROM ({CLEAN_INVOICE_LINES}) c WHERE Invoice IS NOT NULL),
+n AS (SELECT count(DISTINCT Invoice) AS n FROM s),
+k AS (SELECT StockCode, count(*) AS own FROM s WHERE StockCode IS NOT NULL GROUP BY StockCode),
+p AS (SELECT a.StockCode AS x, b.StockCode AS y, count(*) AS m FROM s a JOIN s b ON a.Invoice = b.Invoice AND a.StockCode <> b.StockCode GROUP BY ALL)
+SELECT x AS StockCode, y AS RelatedCode, m AS Baskets, m / k1.own AS Confidence, m / k1.own / (k2.own / n) AS Lift
+FROM p, n JOIN k k1 ON k1.StockCode = x JOIN k k2 ON k2.StockCode = y WHERE m * 1000 >= n
+"""
+
+# Revenue of lines that landed within seven days, per hour of sale.
+HOURLY_REVENUE = f"""
+SELECT date_trunc('hour', _ts) AS "Hour", count(*) AS Lines, CAST(sum(CAST(_qty * _price AS DECIMAL(38,10))) AS DOUBLE) AS Revenue
+FROM ({ANNOTATED_LINES}) a WHERE Reason IS NULL AND ingested_at <= _ts + INTERVAL 7 DAY GROUP BY ALL
+"""
+
+# Customers silent for longer than their usual gap between orders.
+LAPSED_CUSTOMERS = f"""
+WITH t AS (SELECT CustomerID, max(InvoiceDate) AS LastPurchase FROM ({CLEAN_INVOICE_LINES}) c GROUP BY CustomerID)
+SELECT CustomerID, LastPurchase, Recency AS SilentDays, AvgDaysBetweenOrders AS UsualGap, Recency / AvgDaysBetweenOrders AS Overdue,
+       TotalPurchaseAmount
+FROM ({BUILD_CUSTOMER_FEATURES}) f JOIN t USING (CustomerID) WHERE NumberOfOrders >= 2 AND Recency > AvgDaysBetweenOrders
+"""

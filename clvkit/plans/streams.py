@@ -41,14 +41,30 @@ def stream_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer features maintained from streaming lines."""
-    out, ckpt = _paths(spark, data_dir, "customer_features")
+    out, ckpt = _paths(spark, data_dir, "merged/customer_features")
     jobs.start_customer_features(spark, table_path(data_dir, "invoice_lines"), out, ckpt)
     return jobs.stream_features(spark, out)
 
 
+def stream_lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers silent for longer than usual for them, from the table kept by ``stream_customer_features``."""
+    out, ckpt = _paths(spark, data_dir, "merged/customer_features")
+    jobs.start_customer_features(spark, table_path(data_dir, "invoice_lines"), out, ckpt)
+    return jobs.lapsed_customers(spark, out)
+
+
+def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per hour of sale from streaming lines; lines that land too late are set aside."""
+    source = table_path(data_dir, "invoice_lines")
+    jobs.start_late_lines(spark, source, *_paths(spark, data_dir, "late_lines"))
+    out, ckpt = _paths(spark, data_dir, "merged/hourly_revenue")
+    jobs.start_hourly_revenue(spark, source, out, ckpt)
+    return jobs.hourly_revenue(spark, out)
+
+
 def stream_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current score per customer while scoring output streams in."""
-    out, ckpt = _paths(spark, data_dir, "current_scores")
+    out, ckpt = _paths(spark, data_dir, "merged/current_scores")
     jobs.start_latest(table_stream(spark, table_path(data_dir, "value_scores"), "value_scores"), out, ckpt, current_order())
     return jobs.streamed_scores(spark, out)
 
@@ -58,7 +74,7 @@ def stream_score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     model, features = saved_model(spark, data_dir)
     # Another model scores all extracts again, so no prediction of an older one stays.
     version = newest_version(spark, value_model_path(spark, data_dir))
-    out, ckpt = _paths(spark, data_dir, f"score_snapshots-{hashlib.sha1(version.encode()).hexdigest()[:10]}")
+    out, ckpt = _paths(spark, data_dir, f"merged/score_snapshots-{hashlib.sha1(version.encode()).hexdigest()[:10]}")
     stream = jobs.scored_extract_stream(spark, table_path(data_dir, "customer_snapshots"), model, features)
     jobs.start_latest(stream, out, ckpt, common.snapshot_order())
     return jobs.streamed_predictions(spark, out)

@@ -6,8 +6,6 @@ a missing business column is an error, and nothing is type-inferred.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from clvkit.sources.schemas import (
     LINE_TEXT_COLUMNS,
     TABLE_SCHEMAS,
 )
+from clvkit.workspace import hadoop_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,8 +29,10 @@ def require_columns(df: DataFrame, required, what: str = "input") -> None:
         raise ValueError(f"{what} lacks required columns {missing}; it has {df.columns}")
 
 
-def _require_path(path: str) -> None:
-    if "://" not in path and not os.path.exists(path):
+def _require_path(spark: SparkSession, path: str) -> None:
+    """Fail when the session's file systems have nothing at ``path``."""
+    system, full = hadoop_path(spark, path)
+    if not system.exists(full):
         raise FileNotFoundError(f"input path does not exist: {path}")
 
 
@@ -41,7 +42,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     Columns are selected and cast by name, so column order and extra columns
     in the file do not matter; a missing column raises ``ValueError``.
     """
-    _require_path(path)
+    _require_path(spark, path)
     schema = TABLE_SCHEMAS[name]
     df = spark.read.parquet(path)
     require_columns(df, schema.fieldNames(), name)
@@ -69,14 +70,16 @@ def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read raw retail CSV exports into the landed line layout.
 
     The files are ISO-8859-1 with a header row and doubled quotes inside
-    quoted fields.  Every column is read as text; the landing columns are taken
+    quoted fields, which may hold line breaks; a file is therefore read by one
+    task.  Every column is read as text; the landing columns are taken
     from the file name and modification time.
     """
-    _require_path(path)
+    _require_path(spark, path)
     raw = (
         spark.read.option("header", True)
         .option("encoding", "ISO-8859-1")
         .option("escape", '"')
+        .option("multiLine", True)
         .option("inferSchema", False)
         .option("enforceSchema", False)
         .csv(path)

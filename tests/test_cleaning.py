@@ -11,7 +11,7 @@ from clvkit.functions import invoice_time, normalise_customer_id, plain_decimal
 from clvkit.operators import cleaning, features, segments
 from clvkit.plans import lines
 from clvkit.sources.csv_exports import parse_exports
-from clvkit.sources.tables import read_invoice_csv
+from clvkit.sources.tables import read_invoice_csv, read_invoice_lines
 
 # A small invoice export with every kind of defect; the values are made up for the test.
 DIRTY_CSV = """Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country
@@ -134,3 +134,18 @@ def test_cleaning_parses_each_line_once(dirty_lines):
     plan = cleaning.clean_lines(dirty_lines)._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("RLIKE" in line for line in filters)
+
+
+def test_line_breaks_in_quotes_stay_in_their_record(spark, tmp_path):
+    header = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
+    for k in range(3):
+        text = f'{header}\n1,a{k},"two\nlines, ""quoted"" £",2,2024-01-01 10:00:00,1.5,7,UK\n2,b{k},plain,1,2024-01-01 10:00:00,1,8,UK\n'
+        (tmp_path / f"{k}.csv").write_bytes(text.encode("iso-8859-1"))
+    found = read_invoice_csv(spark, str(tmp_path)).collect()
+    assert sorted(r["stock_code"] for r in found) == ["a0", "a1", "a2", "b0", "b1", "b2"]
+    assert {r["description"] for r in found} == {'two\nlines, "quoted" £', "plain"}
+
+
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="none"):
+        read_invoice_lines(spark, f"file://{tmp_path}/none.parquet")
