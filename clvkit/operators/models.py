@@ -34,6 +34,7 @@ class ForestParams:
     trees: int = 100
     max_depth: int = 10
     seed: int = 42
+    max_bins: int = 256
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def estimator(kind: str, features: Sequence[str], forest: ForestParams = ForestP
     elif kind == FOREST:
         model = RandomForestRegressor(
             numTrees=forest.trees, maxDepth=forest.max_depth, featureSubsetStrategy="all",
-            seed=forest.seed,
+            seed=forest.seed, maxBins=forest.max_bins,
         )
     elif kind == BOOSTED:
         model = GBTRegressor(

@@ -141,20 +141,28 @@ def recursive_elimination(
     num_trees: int = 100,
     max_depth: int = 10,
     seed: int = 42,
+    max_bins: int = 256,
+    rows_per_part: int = 100_000,
 ) -> DataFrame:
-    """``Feature, Ranking, Selected``: survivors rank 1, the first dropped ranks highest."""
+    """``Feature, Ranking, Selected``: survivors rank 1, the first dropped ranks highest.
+
+    Trees are bagged and binned in row order, so rows are sorted by their values
+    first: the ranking does not depend on how ``df`` is laid out.
+    """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
     from clvkit.workspace import stage
 
-    data = stage(df.select(*features, F.col(target).cast("double").alias("label")), spark, "rfe-input")
+    rows = stage(df.select(*features, F.col(target).cast("double").alias("label")), spark, "rfe-rows")
+    parts = 1 + rows.count() // rows_per_part
+    data = stage(rows.repartition(parts, *rows.columns).sortWithinPartitions(*rows.columns), spark, "rfe-input")
     remaining = list(features)
     dropped: list[str] = []
     while len(remaining) > k:
         assembled = VectorAssembler(inputCols=remaining, outputCol="features").transform(data)
         forest = RandomForestRegressor(
-            numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy="all", seed=seed
+            numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy="all", seed=seed, maxBins=max_bins
         ).fit(assembled)
         imp = forest.featureImportances.toArray()
         worst = min(range(len(remaining)), key=lambda i: (imp[i], i))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clvkit.operators import models as M
+from clvkit.operators.selection import recursive_elimination
 from clvkit.plans.modelling import score_extracts
 from clvkit.sources.model_store import load_model, predict, save_model
 
@@ -68,3 +69,11 @@ def test_first_trees_are_those_of_a_shorter_model(planted):
     short = M.regression_metrics(fits[0].transform(planted)).first().R2
     assert M.r2_by_trees(fits[1], planted)[2] == pytest.approx(short)
     assert M.r2_by_trees(fits[0], planted.withColumn("label", F.lit(1.0))) == [None] * 3
+
+
+def test_elimination_drops_noise_first_in_any_row_order(spark, planted):
+    rankings = []
+    for rows in (planted, planted.orderBy(F.rand(5)).repartition(7)):
+        found = recursive_elimination(spark, rows, ["x3", "x1", "x2"], "label", 1, num_trees=10, max_depth=5)
+        rankings.append({r["Feature"]: r["Ranking"] for r in found.collect()})
+    assert rankings == [{"x1": 1, "x2": 2, "x3": 3}] * 2
