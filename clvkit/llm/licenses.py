@@ -1,9 +1,10 @@
-"""Licence notices in texts: found by templates, weighed by a trained classifier.
+"""Licence notices in texts: proposed by a trained classifier, confirmed by templates.
 
-Templates of all families are compared with every paragraph, and each family
-found there is reported.  Logistic regression on hashed word pairs and single
-words, taught with notices and with ordinary paragraphs, says how likely the
-words found are a notice of that family.
+Logistic regression on hashed words and word pairs tells notices of each licence
+family from other text.  It proposes families for overlapping windows of every
+text.  Templates of those families then find the words of the notice.  In the end
+the classifier judges these words with their neighbours, and its calibrated
+unknown class rejects what only sounds like a notice ("not licensed under ...").
 """
 
 from __future__ import annotations
@@ -20,33 +21,48 @@ from pyspark.sql import functions as F
 
 from clvkit.llm.hashing import byte_codes, hash_windows, hash_words, mix
 
-#: Standard notices of each licence family.
+#: Standard notices, titles and identifiers of each licence family.
 TEMPLATES = {
-    "apache-2.0": ("Licensed under the Apache License, Version 2.0",
+    "apache-2.0": ("Licensed under the Apache License, Version 2.0", "Apache License Version 2.0",
+                   "SPDX-License-Identifier: Apache-2.0",
                    "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    "mit": ("Released under the MIT License", "Licensed under the MIT License",
+    "mit": ("Released under the MIT License", "Licensed under the MIT License", "The MIT License", "MIT License",
+            "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"),
-    "gpl-3.0": ("licensed under the GNU General Public License, version 3",
+    "gpl-3.0": ("licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0",
                 "under the terms of the GNU General Public License as published by the Free Software Foundation, "
                 "either version 3 of the License"),
-    "gpl-2.0": ("licensed under the GNU General Public License, version 2",
+    "gpl-2.0": ("licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0",
                 "under the terms of the GNU General Public License as published by the Free Software Foundation, "
                 "either version 2 of the License"),
-    "lgpl": ("licensed under the GNU Lesser General Public License",
+    "lgpl": ("licensed under the GNU Lesser General Public License", "SPDX-License-Identifier: LGPL-2.1",
+             "SPDX-License-Identifier: LGPL-3.0",
              "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
              "either version 2.1 of the License",
              "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
              "either version 3 of the License"),
-    "bsd": ("Licensed under the BSD 3-Clause License",
+    "agpl-3.0": ("licensed under the GNU Affero General Public License", "SPDX-License-Identifier: AGPL-3.0",
+                 "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License"),
+    "bsd": ("Licensed under the BSD 3-Clause License", "Licensed under the BSD 2-Clause License", "BSD 3-Clause License",
+            "BSD 2-Clause License", "SPDX-License-Identifier: BSD-3-Clause", "SPDX-License-Identifier: BSD-2-Clause",
             "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "isc": ("Licensed under the ISC License", "ISC License", "SPDX-License-Identifier: ISC",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+                "Mozilla Public License Version 2.0", "SPDX-License-Identifier: MPL-2.0"),
+    "epl-2.0": ("made available under the terms of the Eclipse Public License 2.0", "Eclipse Public License v 2.0",
+                "SPDX-License-Identifier: EPL-2.0"),
+    "unlicense": ("This is free and unencumbered software released into the public domain", "SPDX-License-Identifier: Unlicense"),
     "cc-by": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     "cc-by-sa": ("Licensed under CC BY-SA 4.0",
                  "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "cc-by-nc": ("Licensed under CC BY-NC 4.0",
                  "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "cc0": ("dedicated to the public domain under CC0 1.0", "Licensed under CC0 1.0 Universal"),
+    "cc-by-nd": ("Licensed under CC BY-ND 4.0",
+                 "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "cc0": ("dedicated to the public domain under CC0 1.0", "Licensed under CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"),
     "proprietary": ("All rights reserved",),
 }
 FAMILIES = ("unknown", *TEMPLATES)
@@ -55,9 +71,19 @@ ORDINARY = (
     "She renewed her driving license last week", "The version of the story he told was not the same",
     "All students reserved a seat", "Permission to enter the building is given at the desk",
     "The public can use the general entrance", "Copies of the work are kept in the library", "under the terms of the deal",
+    "All rights reserved for members of the club", "all rights reserved for guests", "all rights reserved for her children",
+    "all rights reserved for the owner of the house", "all rights reserved for the two teams", "all rights reserved to the king",
 )
+#: Words that turn a notice into its opposite, put before notices to teach the unknown class.
+DENIALS = ("not", "This is not", "never", "It was never", "They were never", "The files are not", "no longer")
 BUCKET_BITS = 14
 WINDOW = 32
+#: Words in the smaller windows, which keep short notices apart from the text around them.
+SHORT_WINDOW = 8
+#: Words on either side that are judged with a notice.
+CONTEXT = 3
+#: Least probability at which a window's family is compared with templates, and at which a notice is reported.
+PROPOSE, REPORT = 0.1, 0.5
 #: Documents whose paragraphs teach the unknown class, and paragraphs taken from them.
 SAMPLE_DOCUMENTS = 300
 SAMPLE_PARAGRAPHS = 3000
@@ -188,25 +214,48 @@ def _vector(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found.astype(np.int64), uses / np.sqrt(2 * len(words))
 
 
+def _words(text: str) -> np.ndarray:
+    return hash_words(text.encode(), _CODES).hashes
+
+
 def _examples(ordinary: list[np.ndarray]) -> list[tuple[int, np.ndarray]]:
-    """Labelled paragraphs: notices whole, shortened and inside other words; and ordinary ones."""
+    """Labelled paragraphs: notices whole, shortened and inside other words; denied notices; and ordinary ones."""
     draw = np.random.default_rng(0)
+
+    def within(words: np.ndarray, most: int) -> np.ndarray:
+        around = ordinary[draw.integers(len(ordinary))] if ordinary else words[:0]
+        around = around[: draw.integers(0, max(most - len(words), 0) + 1)]
+        before = draw.integers(0, len(around) + 1)
+        return np.concatenate([around[:before], words, around[before:]])
+
     rows = [(0, words) for words in ordinary]
-    rows += [(0, hash_words(t.encode(), _CODES).hashes) for t in ORDINARY for _ in range(5)]
+    rows += [(0, within(_words(t), most)) for t in ORDINARY for most in (0, 0, SHORT_WINDOW, WINDOW, WINDOW)]
     for label, family in enumerate(FAMILIES[1:], 1):
         for text in TEMPLATES[family]:
-            words = hash_words(text.encode(), _CODES).hashes
+            words = _words(text)
             rows += [(label, words)] * 5
-            for _ in range(15):
-                kept = words[draw.random(len(words)) < 0.9]
-                kept = kept if len(kept) else words
-                around = ordinary[draw.integers(len(ordinary))] if ordinary else words[:0]
-                around = around[: draw.integers(0, WINDOW - len(kept) + 1)]
-                before = draw.integers(0, len(around) + 1)
-                rows.append((label, np.concatenate([around[:before], kept, around[before:]])))
+            for k in range(20):
+                kept = words[draw.random(len(words)) < 0.9] if len(words) > SHORT_WINDOW else words
+                rows.append((label, within(kept, (WINDOW, len(kept) + 2 * CONTEXT)[k % 2])))
+            if text.split()[0].lower() in ("licensed", "released", "under", "made", "dedicated"):
+                rows += [(0, within(_words(f"{denial} {text}"), len(words) + 2 * CONTEXT)) for denial in DENIALS for _ in range(4)]
     return rows
 
 
+def calibrate(margins: np.ndarray, notice: np.ndarray) -> tuple[float, float]:
+    """Slope and offset that turn margins over the unknown class into probabilities.
+
+    A one-variable logistic regression, solved by Newton's steps on softened labels.
+    """
+    goal = np.where(notice, 1 - 1 / (notice.sum() + 2), 1 / ((~notice).sum() + 2))
+    design, found = np.stack([margins, np.ones(len(margins))], axis=1), np.array([1.0, 0.0])
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-np.clip(design @ found, -30, 30)))
+        curve = design.T @ (design * (chance * (1 - chance))[:, None]) + 1e-3 * np.eye(2)
+        found = found - np.linalg.solve(curve, design.T @ (chance - goal) + 1e-3 * (found - [1.0, 0.0]))
+    return float(found[0]), float(found[1])
+
+
 def train(docs: DataFrame) -> dict:
     """Fit the classifier on the templates and a bounded sample of the documents' paragraphs."""
     drawn = docs.where("text is not null").select("text", F.xxhash64("doc_id", F.lit("licences")).alias("_draw"))
@@ -222,22 +271,64 @@ def train(docs: DataFrame) -> dict:
                 if max(template_match(own, family) for family in TEMPLATES) < MATCH / 2:
                     ordinary.append(own)
     ordinary = ordinary[:: 1 + len(ordinary) // SAMPLE_PARAGRAPHS]
+    examples = _examples(ordinary)
     rows = []
-    for label, words in _examples(ordinary):
+    for label, words in (example for k, example in enumerate(examples) if k % 5):
         found, values = _vector(words)
         rows.append((float(label), Vectors.sparse(1 << BUCKET_BITS, found.tolist(), values.tolist())))
     frame = docs.sparkSession.createDataFrame(rows, ["label", "features"]).coalesce(1).persist()
     fitted = LogisticRegression(regParam=1e-4, maxIter=60, standardization=False, family="multinomial").fit(frame)
     frame.unpersist()
-    return {"weights": fitted.coefficientMatrix.toArray().T.copy(), "bias": fitted.interceptVector.toArray()}
+    weights, bias = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
+    # Only the lead of each family over the unknown class matters from here on.
+    model = {"weights": (weights[:, 1:] - weights[:, :1]).astype(np.float32), "bias": bias[1:] - bias[0], "scale": (1.0, 0.0)}
+    kept_out = examples[::5]
+    leads = [_leads(words, model) for _, words in kept_out]
+    margins = np.array([lead[label - 1] if label else lead.max() for (label, _), lead in zip(kept_out, leads)])
+    model["scale"] = calibrate(margins, np.array([label > 0 for label, _ in kept_out]))
+    return model
 
 
-def probabilities(words: np.ndarray, model: dict) -> np.ndarray:
-    """Probability of each family for a few words."""
+def _leads(words: np.ndarray, model: dict) -> np.ndarray:
     found, values = _vector(words)
-    logits = values @ model["weights"][found] + model["bias"]
-    shares = np.exp(logits - logits.max())
-    return shares / shares.sum()
+    return values @ model["weights"][found] + model["bias"]
+
+
+def _chances(leads: np.ndarray, model: dict) -> np.ndarray:
+    slope, offset = model["scale"]
+    return 1 / (1 + np.exp(-np.clip(slope * leads + offset, -30, 30)))
+
+
+def probabilities(words: np.ndarray, model: dict) -> np.ndarray:
+    """Calibrated probability of each family, against the unknown class, for a few words."""
+    return _chances(_leads(words, model), model)
+
+
+def proposals(words: np.ndarray, model: dict) -> np.ndarray:
+    """Whether each family may have a notice in each quarter of a short window, a row per quarter.
+
+    Windows of both sizes overlap by half.  A quarter takes the proposals of all
+    windows that hold it.
+    """
+    step = SHORT_WINDOW // 4
+    count = -(-len(words) // step)
+    sums = np.zeros((count + 1, len(FAMILIES) - 1))
+    for first in range(0, count, 1 << 14):  # bounded memory for texts of any length
+        part = words[first * step : ((first + (1 << 14)) * step) + 1]  # one more word, for the last pair
+        number = buckets(part)[: (1 << 14) * step].astype(np.int64)
+        scores = model["weights"][number[:, 0]] + model["weights"][number[:, 1]]
+        scores = np.concatenate([scores, np.zeros((-len(scores) % step, scores.shape[1]), np.float32)])
+        sums[first + 1 : first + 1 + len(scores) // step] = scores.reshape(-1, step, scores.shape[1]).sum(axis=1)
+    np.cumsum(sums, axis=0, out=sums)
+    marked = np.zeros((count, len(FAMILIES) - 1), bool)
+    for width in (SHORT_WINDOW // step, WINDOW // step):
+        starts = np.arange(0, max(count - width // 2, 1), width // 2)
+        ends = np.minimum(starts + width, count)
+        size = np.minimum(ends * step, len(words)) - starts * step
+        leads = (sums[ends] - sums[starts]) / np.sqrt(2 * size)[:, None] + model["bias"]
+        for window, family in np.argwhere(_chances(leads, model) >= PROPOSE):
+            marked[starts[window] : ends[window], family] = True
+    return marked
 
 
 def find_notices(text: str | None, model: dict) -> list[tuple[int, str, float, float]]:
@@ -245,15 +336,26 @@ def find_notices(text: str | None, model: dict) -> list[tuple[int, str, float, f
     words, line, first = paragraphs(text or "")
     if len(words) < 2:
         return []
+    marked = proposals(words, model)
+    if not marked.any():
+        return []
+    step = SHORT_WINDOW // 4
     pairs = hash_windows(words, 2)
     hits = np.flatnonzero(_FILTER[pairs >> np.uint64(64 - _FILTER_BITS)])
-    hits = hits[~np.isin(hits + 1, first)] if len(hits) > 1 else hits[:0]  # no pair reaches into the next paragraph
+    hits = hits[~np.isin(hits + 1, first)]  # no pair reaches into the next paragraph
     cuts = np.searchsorted(hits, first[1:])
     found = []
     for own in np.split(hits, cuts[np.diff(cuts, prepend=0) > 0]):
-        for start, end, family, match in matches(own.tolist(), pairs[own].tolist()) if len(own) > 1 else ():
-            chance = probabilities(words[start:end], model)[FAMILIES.index(family)]
-            found.append((int(line[start]), family, float(chance), match))
+        if not len(own) or not marked[own // step].any():
+            continue
+        paragraph = np.searchsorted(first, own[0], side="right")
+        low, high = first[paragraph - 1], first[paragraph] if paragraph < len(first) else len(words)
+        for start, end, family, match in matches(own.tolist(), pairs[own].tolist()):
+            number = FAMILIES.index(family) - 1
+            if marked[start // step : (end - 1) // step + 1, number].any():
+                chance = probabilities(words[max(start - CONTEXT, low) : min(end + CONTEXT, high)], model)[number]
+                if chance >= REPORT:
+                    found.append((int(line[start]), family, float(chance), match))
     return found
 
 
