@@ -54,6 +54,7 @@ ORACLES = {
     "revenue_subtotals": reports_sql.REVENUE_SUBTOTALS,
     "cohort_value": reports_sql.COHORT_VALUE,
     "trace_scores_to_features": reports_sql.TRACE_SCORES_TO_FEATURES,
+    "net_customer_value": reports_sql.NET_CUSTOMER_VALUE,
     "related_products": reports_sql.RELATED_PRODUCTS,
     "stream_hourly_revenue": reports_sql.HOURLY_REVENUE,
     "stream_lapsed_customers": reports_sql.LAPSED_CUSTOMERS,

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvkit.functions import is_finite, nan_to_null, round_half_even
-from clvkit.operators import baskets, segments, visits
+from clvkit.operators import baskets, returns, segments, visits
 from clvkit.operators.asof import join_best_known
+from clvkit.operators.cleaning import annotate_lines
 from clvkit.operators.features import clv_formula, label_customers
 from clvkit.operators.models import regression_metrics
 from clvkit.plans import common
@@ -76,6 +77,14 @@ def trace_scores_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def net_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spend net of the purchases they cancelled later.
+
+    Cleaning only drops cancellation lines, so the sales they undo stay counted.
+    """
+    return returns.net_customer_value(annotate_lines(common.raw_lines(spark, data_dir)))
+
+
 def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that at least one in a thousand baskets hold together."""
     return baskets.related_products(common.clean(spark, data_dir))

@@ -65,6 +65,23 @@ SELECT x AS StockCode, y AS RelatedCode, m AS Baskets, m / k1.own AS Confidence,
 FROM p, n JOIN k k1 ON k1.StockCode = x JOIN k k2 ON k2.StockCode = y WHERE m * 1000 >= n
 """
 
+# Spend net of returns; each return takes back earlier units of its product that are still sold.
+NET_CUSTOMER_VALUE = f"""
+WITH a AS ({ANNOTATED_LINES}),
+m AS (SELECT _cid AS c, stock_code AS s, _ts AS t, CASE WHEN _qty < 0 THEN _price END AS refund, _qty AS u, _price AS p
+      FROM a WHERE Reason IS NULL OR (Reason = 'cancelled' AND _cid IS NOT NULL AND _ts IS NOT NULL AND _qty < 0 AND _price > 0)),
+r AS (SELECT *, row_number() OVER (PARTITION BY c, s ORDER BY t, refund DESC NULLS FIRST) AS n FROM m),
+l AS (SELECT *, sum(CASE WHEN s IS NULL AND u > 0 THEN 0 ELSE u END) OVER (PARTITION BY c, s ORDER BY n) AS level FROM r),
+d AS (SELECT *, least(0, min(level) OVER (PARTITION BY c, s ORDER BY n)) AS missing FROM l),
+x AS (SELECT *, coalesce(lag(missing) OVER (PARTITION BY c, s ORDER BY n), 0) - missing AS unmatched FROM d),
+g AS (SELECT c, sum(CASE WHEN u > 0 THEN CAST(u * p AS DECIMAL(38,10)) END) AS gross,
+             coalesce(sum(CASE WHEN u < 0 THEN CAST((-u - unmatched) * p AS DECIMAL(38,10)) END), 0) AS returned,
+             coalesce(sum(CASE WHEN u < 0 THEN CAST(unmatched * p AS DECIMAL(38,10)) END), 0) AS unmatched FROM x GROUP BY c)
+SELECT c AS CustomerID, CAST(round(gross, 2) AS DOUBLE) AS GrossSpend, CAST(round(returned, 2) AS DOUBLE) AS Returned,
+       CAST(round(unmatched, 2) AS DOUBLE) AS Unmatched, CAST(round(gross - returned, 2) AS DOUBLE) AS NetSpend
+FROM g WHERE gross IS NOT NULL
+"""
+
 # Revenue of lines that landed within seven days, per hour of sale.
 HOURLY_REVENUE = f"""
 SELECT date_trunc('hour', _ts) AS "Hour", count(*) AS Lines, CAST(sum(CAST(_qty * _price AS DECIMAL(38,10))) AS DOUBLE) AS Revenue

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clvkit.operators import asof, outliers, selection, visits
+from clvkit.operators import asof, outliers, returns, selection, visits
 from clvkit.operators.stage_counts import StageCounts
 from clvkit.plans import common, lines, modelling, pipeline, reports
 from clvkit.sources.schemas import FS7, FS10
@@ -54,6 +54,27 @@ def test_best_known_fact_equals_brute_force(spark):
         assert row["rank"] == (max(known)[0] if known else None)
 
 
+def test_returns_equal_brute_force(spark):
+    draw = random.Random(8)
+    moves = []
+    for _ in range(1500):
+        who, what = draw.choice("aaabcd"), draw.choice(["x", "x", "y", "z", None])
+        at = dt.datetime(2024, 1, 1) + dt.timedelta(hours=draw.randrange(400))
+        moves.append((who, what, at, draw.choice([1.5, 2.0, 3.25]), float(draw.choice([1, 2, 3, -1, -2, -3, -4]))))
+    left, wanted = {}, {}
+    for who, what, at, price, units in sorted(moves, key=lambda m: (m[2], m[4] < 0, -m[3])):
+        if units > 0:
+            left[who, what] = left.get((who, what), 0) + units
+            continue
+        matched = min(-units, left.get((who, what), 0)) if what else 0
+        left[who, what] = left.get((who, what), 0) - matched
+        asked, served = wanted.get((who, price), (0, 0))
+        wanted[who, price] = asked - units, served + matched
+    rows = spark.createDataFrame(moves, "CustomerID string, StockCode string, At timestamp_ntz, Price double, Units double")
+    found = returns.serve_returns(rows).groupBy("CustomerID", "Price").agg(F.sum("Asked"), F.sum("Matched")).collect()
+    assert {(r[0], r[1]): (r[2], r[3]) for r in found} == wanted
+
+
 def test_redundant_features_are_named(spark):
     draw = np.random.default_rng(0)
     a, b, c = draw.lognormal(8, 2, 300), draw.normal(0, 1e-3, 300), draw.normal(5, 1, 300)
