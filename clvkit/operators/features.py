@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clvkit.functions import elapsed_days, money
+from clvkit.functions import elapsed_days, exact_sum, money
 from clvkit.operators.quantiles import exact_quantiles
 from clvkit.sources.schemas import FS10
 
@@ -81,6 +81,19 @@ def features_as_of(clean: DataFrame, dates: Sequence[str], customer: str = "Cust
     return add_rfm(rollup, customer, F.col("_ref"), keep=["AsOf"])
 
 
+def spend_until_next(clean: DataFrame, dates: Sequence[str], customer: str = "CustomerID") -> DataFrame:
+    """``AsOf``, customer and ``Actual``: spending after the end of each date until the end of the next one.
+
+    ``dates`` are in order.  The last one has no rows, as its period is still open.
+    """
+    period = F.lit(None).cast("date")
+    for start, end in zip(dates, dates[1:]):
+        day = F.to_date("InvoiceDate")
+        period = F.when((day > F.lit(start).cast("date")) & (day <= F.lit(end).cast("date")), F.lit(start).cast("date")).otherwise(period)
+    lines = clean.select(period.alias("AsOf"), customer, "TotalAmount").where("AsOf is not null")
+    return lines.groupBy("AsOf", customer).agg(exact_sum(F.col("TotalAmount")).alias("Actual"))
+
+
 def add_rfm(rollup: DataFrame, customer: str = "CustomerID", as_of: Column | None = None,
             keep: Sequence[str] = ()) -> DataFrame:
     """Recency, tenure, frequency and the derived customer features.

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clvkit.operators import models as M
-from clvkit.plans import history, modelling, pipeline, scoring, snapshots, streams
+from clvkit.plans import common, history, lines, modelling, pipeline, scoring, snapshots, streams
+from clvkit.sources.sinks import read_newest
 
 
 @pytest.fixture(scope="module")
@@ -119,3 +120,21 @@ def test_new_customers_are_scored_alone(spark, sf0001, few_trees):
     assert some and all(every[r["CustomerID"]]["Predicted_CLV"] == r["Predicted_CLV"] for r in some)
     with pytest.raises(pipeline.PipelineStepError):
         pipeline.score_new_customers(spark, sf0001, few_trees, customers=latest.select("customer_id"))
+
+
+def test_spend_forecast_learns_from_past_quarters(spark, sf0001, few_trees):
+    found = history.forecast_customer_spend(spark, sf0001).toPandas()
+    assert found.columns.tolist() == ["AsOf", "CustomerID", "Part", "Actual", "Predicted"]
+    assert not found.duplicated(["AsOf", "CustomerID"]).any() and found["Predicted"].notna().all()
+    assert found.groupby(found["AsOf"].astype(str))["Part"].unique().map(list).to_dict() == {
+        "2024-03-31": ["train"], "2024-06-30": ["train"], "2024-09-30": ["test"], "2024-12-31": ["forecast"],
+    }
+    assert (found["Actual"].isna() == (found["Part"] == "forecast")).all()
+    clean = lines.clean_invoice_lines(spark, sf0001).select("CustomerID", "InvoiceDate", "TotalAmount").toPandas()
+    second = clean[(clean["InvoiceDate"] >= "2024-07-01") & (clean["InvoiceDate"] < "2024-10-01")].groupby("CustomerID")["TotalAmount"].sum()
+    own = found[found["AsOf"].astype(str) == "2024-06-30"].set_index("CustomerID")["Actual"]
+    assert own.to_dict() == pytest.approx({c: second.get(c, 0.0) for c in own.index})
+    train = found[found["Part"] == "train"]
+    assert ((train["Predicted"] - train["Actual"]) ** 2).mean() <= train["Actual"].var(ddof=0)
+    errors = read_newest(spark, common.out_path(spark, sf0001, "spend_forecast_errors")).first()
+    assert errors["Rows"] == (found["Part"] == "test").sum() and errors["RMSE"] > 0
