@@ -46,6 +46,18 @@ class BoostParams:
     max_bins: int = 256
 
 
+def regression_forest(params: ForestParams = ForestParams()) -> RandomForestRegressor:
+    """An unfitted forest that tries every feature at every split.
+
+    Each row's place in every tree is kept between passes: walking down a
+    hundred deep trees again costs more than storing it.
+    """
+    return RandomForestRegressor(
+        numTrees=params.trees, maxDepth=params.max_depth, featureSubsetStrategy="all",
+        seed=params.seed, maxBins=params.max_bins, cacheNodeIds=True,
+    )
+
+
 def estimator(kind: str, features: Sequence[str], forest: ForestParams = ForestParams(),
               boost: BoostParams = BoostParams()) -> Pipeline:
     """An unfitted pipeline: assemble ``features`` and fit the model on ``label``.

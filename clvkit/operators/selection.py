@@ -150,8 +150,8 @@ def recursive_elimination(
     first: the ranking does not depend on how ``df`` is laid out.
     """
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
 
+    from clvkit.operators.models import ForestParams, regression_forest
     from clvkit.workspace import stage
 
     rows = stage(df.select(*features, F.col(target).cast("double").alias("label")), spark, "rfe-rows")
@@ -161,9 +161,7 @@ def recursive_elimination(
     dropped: list[str] = []
     while len(remaining) > k:
         assembled = VectorAssembler(inputCols=remaining, outputCol="features").transform(data)
-        forest = RandomForestRegressor(
-            numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy="all", seed=seed, maxBins=max_bins
-        ).fit(assembled)
+        forest = regression_forest(ForestParams(num_trees, max_depth, seed, max_bins)).fit(assembled)
         imp = forest.featureImportances.toArray()
         worst = min(range(len(remaining)), key=lambda i: (imp[i], i))
         dropped.append(remaining.pop(worst))

@@ -5,6 +5,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from clvkit.operators import models as M
@@ -71,6 +72,14 @@ def test_first_trees_are_those_of_a_shorter_model(planted):
     assert M.r2_by_trees(fits[0], planted.withColumn("label", F.lit(1.0))) == [None] * 3
 
 
+def test_kept_tree_places_leave_the_forest_as_it_is(planted):
+    rows = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(planted)
+    forest = M.regression_forest(M.ForestParams(trees=5, max_depth=6))
+    assert forest.getCacheNodeIds()
+    walked = forest.copy({forest.cacheNodeIds: False})
+    assert forest.fit(rows).toDebugString.split("\n")[1:] == walked.fit(rows).toDebugString.split("\n")[1:]
+
+
 def test_elimination_drops_noise_first_in_any_row_order(spark, planted):
     rankings = []
     for rows in (planted, planted.orderBy(F.rand(5)).repartition(7)):
