@@ -70,10 +70,7 @@ def estimator(kind: str, features: Sequence[str], forest: ForestParams = ForestP
         model = LinearRegression(featuresCol="scaled", solver="normal", regParam=0.0, standardization=False)
         return Pipeline(stages=[assembler, scaler, model])
     elif kind == FOREST:
-        model = RandomForestRegressor(
-            numTrees=forest.trees, maxDepth=forest.max_depth, featureSubsetStrategy="all",
-            seed=forest.seed, maxBins=forest.max_bins,
-        )
+        model = regression_forest(forest)
     elif kind == BOOSTED:
         model = GBTRegressor(
             maxIter=boost.trees, maxDepth=boost.max_depth, stepSize=boost.learning_rate / 2.0,
