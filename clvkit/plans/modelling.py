@@ -37,11 +37,16 @@ VALUE_MODEL = M.BoostParams(trees=200, max_depth=6, learning_rate=0.1)
 FOLDS = 5
 
 
+def labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled customers, stored so that the invoice lines are read once for all modelling jobs."""
+    return artifacts.table(spark, data_dir, "labelled_customers", lambda: common.labelled(spark, data_dir))
+
+
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """``CustomerID``, the five features, ``label`` (CLV) and ``Split``."""
 
     def build() -> DataFrame:
-        lab = common.labelled(spark, data_dir)
+        lab = labelled_customers(spark, data_dir)
         split = split_rows(spark, lab, "CustomerID")
         rows = lab.select(
             "CustomerID", *[F.col(c).cast("double").alias(c) for c in FEATURES], F.col("CLV").alias("label")
@@ -124,7 +129,7 @@ def validate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved value model and measure it on every labelled customer."""
     _value_model(spark, data_dir)
     model, features = load_model(value_model_path(spark, data_dir))
-    lab = common.labelled(spark, data_dir)
+    lab = labelled_customers(spark, data_dir)
     require_columns(lab, features, "labelled customers")
     return M.regression_metrics(model.transform(lab), label="CLV").select("Rows", "RMSE", "MAE", "R2")
 

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import threading
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clvkit.operators import models as M
 from clvkit.plans import common, history, lines, modelling, pipeline, scoring, snapshots, streams
+from clvkit.sources.schemas import LINE_TEXT_COLUMNS
 from clvkit.sources.sinks import read_newest
 
 
@@ -38,6 +40,17 @@ def data(sf0001, tmp_path_factory):
     return root
 
 
+@pytest.fixture
+def shop(spark, tmp_path):
+    """Three invoices of each of sixty customers, made up for these tests."""
+    sold = [(f"{c}{n}", "A", "cup", str(1 + c % 7), f"2024-0{n}-{1 + c % 28:02d} 10:00:00", f"{1 + c % 5}.5", f"{c}.0", "France")
+            for c in range(100, 160) for n in (1, 2, 3)]
+    spark.createDataFrame(sold, ", ".join(f"{c} string" for c in LINE_TEXT_COLUMNS)).selectExpr(
+        "*", "'a.csv' as source_file", "timestamp_ntz'2024-04-01 00:00:00' as ingested_at"
+    ).write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    return str(tmp_path)
+
+
 def rows(df):
     return sorted(map(str, df.collect()))
 
@@ -77,6 +90,13 @@ def test_refit_gives_the_same_model(spark, sf0001, few_trees):
     assert modelling.validate_saved_model(spark, sf0001).first()["Rows"] == first["TrainRows"] + first["TestRows"]
 
 
+def test_validation_reads_the_lines_once(spark, shop, few_trees, monkeypatch):
+    reads, clean = [], common.clean
+    monkeypatch.setattr(common, "clean", lambda *args: reads.append(args) or clean(*args))
+    assert modelling.validate_saved_model(spark, shop).first()["Rows"] == 60
+    assert len(reads) == 1
+
+
 def test_scoring_with_a_named_model(spark, sf0001, few_trees, tmp_path):
     with pytest.raises(FileNotFoundError):
         modelling.batch_score_snapshots(spark, sf0001, model_path=str(tmp_path / "none"))
