@@ -342,17 +342,20 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     frame = model_frame(spark, data_dir)
     folds = _folds(spark, _part(frame, "train"))
-    rest = artifacts.model(
-        spark, artifacts.artifact_path(spark, data_dir, "models/interval-errors"),
-        lambda: M.fit(M.BOOSTED, folds.where("Fold != 1"), FEATURES, boost=VALUE_MODEL),
-    )
+    rest_path = artifacts.artifact_path(spark, data_dir, "models/interval-errors")
+    rest, value = M.run_parallel([
+        lambda: artifacts.model(
+            spark, rest_path, lambda: M.fit(M.BOOSTED, folds.where("Fold != 1"), FEATURES, boost=VALUE_MODEL)
+        ),
+        lambda: _value_model(spark, data_dir),
+    ])
     unseen = stage(rest.transform(folds.where("Fold = 1")).select("label", "prediction"), spark, "interval-errors")
     typical = exact_quantiles(folds.select(F.abs("label").alias("size")), [], "size", [0.5], ["_typical"])
     scale = F.abs("prediction") + F.col("_typical") + F.lit(1.0)
     errors = unseen.crossJoin(F.broadcast(typical)).select((F.abs(F.col("label") - F.col("prediction")) / scale).alias("error"))
     width = exact_quantiles(errors, [], "error", [INTERVAL_SHARE], ["_width"]).crossJoin(typical)
     margin = F.col("_width") * scale
-    return _value_model(spark, data_dir).transform(frame).crossJoin(F.broadcast(width)).select(
+    return value.transform(frame).crossJoin(F.broadcast(width)).select(
         "CustomerID", "Split", F.col("label").alias("Actual"), F.col("prediction").alias("Predicted"),
         (F.col("prediction") - margin).alias("Lower"), (F.col("prediction") + margin).alias("Upper"),
     )

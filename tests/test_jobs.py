@@ -125,6 +125,17 @@ def test_intervals_hold_the_prediction(spark, sf0001, few_trees):
     assert found.where("Split = 'train' and Actual between Lower and Upper").count() > 0.7 * found.where("Split = 'train'").count()
 
 
+def test_both_models_behind_the_intervals_are_fitted_at_once(spark, shop, few_trees, monkeypatch):
+    both, fit = threading.Barrier(2, timeout=60), M.fit
+
+    def fit_beside_the_other(*args, **settings):
+        both.wait()
+        return fit(*args, **settings)
+
+    monkeypatch.setattr(M, "fit", fit_beside_the_other)
+    assert modelling.prediction_intervals(spark, shop).count() == 60
+
+
 def test_other_settings_train_another_model(spark, sf0001, few_trees):
     one = rows(pipeline.run_full_clv(spark, sf0001, few_trees))
     assert one == rows(pipeline.run_full_clv(spark, sf0001, few_trees))
