@@ -87,14 +87,27 @@ def fit(kind: str, train: DataFrame, features: Sequence[str], forest: ForestPara
     return estimator(kind, features, forest, boost).fit(train)
 
 
-def by_key(rows: DataFrame, key: str, rows_per_part: int = 100_000) -> DataFrame:
+def training_parts(rows: int, cores: int, small: int = 100_000, large: int = 1_000_000) -> int:
+    """Into how many parts to deal ``rows`` for training.
+
+    Few rows stay in few parts, which keeps the many small training jobs short.
+    Otherwise every core gets the same number of parts: each pass over the rows
+    waits for the slowest core, so one part too many can double its time.
+    """
+    parts = 1 + rows // small
+    if parts == 1 or 2 * parts <= cores:
+        return parts
+    return cores * (1 + rows // (cores * large))
+
+
+def by_key(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` dealt out by key and sorted within parts sized for training.
 
     Trees are bagged and binned in row order, so a fixed order makes a refit
-    give the same model; few rows in few parts keep the many small training
-    jobs short.
+    give the same model.
     """
-    return rows.repartition(1 + rows.count() // rows_per_part, key).sortWithinPartitions(key)
+    parts = training_parts(rows.count(), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(parts, key).sortWithinPartitions(key)
 
 
 def regression_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction", keys: Sequence[str] = ()) -> DataFrame:

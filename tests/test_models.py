@@ -86,3 +86,10 @@ def test_elimination_drops_noise_first_in_any_row_order(spark, planted):
         found = recursive_elimination(spark, rows, ["x3", "x1", "x2"], "label", 1, num_trees=10, max_depth=5)
         rankings.append({r["Feature"]: r["Ranking"] for r in found.collect()})
     assert rankings == [{"x1": 1, "x2": 2, "x3": 3}] * 2
+
+
+def test_large_training_rows_are_dealt_evenly_to_the_cores():
+    assert [M.training_parts(n, 12) for n in (0, 99_999, 250_000)] == [1, 1, 3]
+    for rows in (850_000, 1_700_000, 5_100_000, 40_000_000):
+        parts = M.training_parts(rows, 12)
+        assert parts % 12 == 0 and rows / parts <= 1_000_000
