@@ -142,7 +142,6 @@ def recursive_elimination(
     max_depth: int = 10,
     seed: int = 42,
     max_bins: int = 256,
-    rows_per_part: int = 100_000,
 ) -> DataFrame:
     """``Feature, Ranking, Selected``: survivors rank 1, the first dropped ranks highest.
 
@@ -151,11 +150,11 @@ def recursive_elimination(
     """
     from pyspark.ml.feature import VectorAssembler
 
-    from clvkit.operators.models import ForestParams, regression_forest
+    from clvkit.operators.models import ForestParams, regression_forest, training_parts
     from clvkit.workspace import stage
 
     rows = stage(df.select(*features, F.col(target).cast("double").alias("label")), spark, "rfe-rows")
-    parts = 1 + rows.count() // rows_per_part
+    parts = training_parts(rows.count(), spark.sparkContext.defaultParallelism)
     data = stage(rows.repartition(parts, *rows.columns).sortWithinPartitions(*rows.columns), spark, "rfe-input")
     remaining = list(features)
     dropped: list[str] = []
