@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clvkit.operators import models as M
 from clvkit.operators import selection
+from clvkit.operators.boosting import r2_by_fold
 from clvkit.operators.features import candidate_features
 from clvkit.operators.outliers import flag_outliers
 from clvkit.operators.quantiles import exact_quantiles
@@ -186,6 +187,11 @@ def _folds(spark: SparkSession, train: DataFrame) -> DataFrame:
     return stage(M.by_key(folds, "CustomerID"), spark, "cv-folds")
 
 
+def _boosted_r2(folds: DataFrame, rates: dict[float, int], boost: M.BoostParams) -> dict[tuple[float, int], list[float | None]]:
+    """R2 on each left-out fold by number of trees, for each learning rate and its most trees."""
+    return r2_by_fold(folds, FEATURES, FOLDS, rates, boost.max_depth, boost.seed)
+
+
 def _cv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
         frame = model_frame(spark, data_dir)
@@ -298,7 +304,8 @@ def tune_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the boosted model's candidate settings, refit the best and save it.
 
     A boosted model's first trees are those of a shorter one, so candidates with
-    the same learning rate share their fits.
+    the same learning rate share their fits.  The models of all folds and rates
+    grow in the same passes over the rows.
     """
     frame = model_frame(spark, data_dir)
     most = {rate: max(trees for trees, r in CANDIDATES if r == rate) for _, rate in CANDIDATES}
@@ -306,15 +313,7 @@ def tune_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
         folds = _folds(spark, _part(frame, "train"))
 
-        def task(rate: float, fold: int):
-            def run():
-                boost = M.BoostParams(trees=most[rate], max_depth=6, learning_rate=rate)
-                model = M.fit(M.BOOSTED, folds.where(F.col("Fold") != fold), FEATURES, boost=boost)
-                return M.r2_by_trees(model, folds.where(F.col("Fold") == fold))
-            return run
-
-        tasks = [(rate, fold) for rate in most for fold in range(1, FOLDS + 1)]
-        r2 = dict(zip(tasks, M.run_parallel([task(*t) for t in tasks], workers=6)))
+        r2 = _boosted_r2(folds, most, M.BoostParams(max_depth=6))
         rows = []
         for setting, (trees, rate) in enumerate(CANDIDATES, 1):
             own = [x for fold in range(1, FOLDS + 1) if (x := r2[rate, fold][trees - 1]) is not None]

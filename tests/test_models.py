@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from clvkit.operators import models as M
+from clvkit.operators.boosting import r2_by_fold
 from clvkit.operators.selection import recursive_elimination
 from clvkit.plans.modelling import score_extracts
 from clvkit.sources.model_store import load_model, predict, save_model
@@ -72,6 +73,28 @@ def test_first_trees_are_those_of_a_shorter_model(planted):
     assert M.r2_by_trees(fits[0], planted.withColumn("label", F.lit(1.0))) == [None] * 3
 
 
+def test_folds_grown_together_score_like_single_fits(planted, monkeypatch):
+    monkeypatch.setattr("clvkit.operators.boosting.CHECKPOINT_EVERY", 2)
+    features = ["x1", "x2", "x3"]
+    rows = planted.withColumn("Fold", F.col("CustomerID").cast("int") % 3 + 1).repartition(4, "CustomerID")
+    found = r2_by_fold(rows, features, 3, {0.1: 5, 0.3: 3}, max_depth=3)
+    assert sorted(found) == [(rate, fold) for rate in (0.1, 0.3) for fold in (1, 2, 3)]
+    for (rate, fold), r2 in found.items():
+        boost = M.BoostParams(trees=len(r2), max_depth=3, learning_rate=rate)
+        alone = M.fit(M.BOOSTED, rows.where(F.col("Fold") != fold), features, boost=boost)
+        assert r2 == pytest.approx(M.r2_by_trees(alone, rows.where(F.col("Fold") == fold)))
+
+
+def test_all_folds_share_their_passes(spark, planted):
+    def jobs(folds):
+        name = f"boosting of {folds} folds"
+        spark.sparkContext.setJobGroup(name, name)
+        r2_by_fold(planted.withColumn("Fold", F.col("CustomerID").cast("int") % folds + 1), ["x1", "x2"], folds, {0.1: 2}, max_depth=2)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs(2) == jobs(5) > 0
+
+
 def test_kept_tree_places_leave_the_forest_as_it_is(planted):
     rows = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(planted)
     forest = M.regression_forest(M.ForestParams(trees=5, max_depth=6))
