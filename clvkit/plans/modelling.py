@@ -205,8 +205,13 @@ def _cv_table(spark: SparkSession, data_dir: str) -> DataFrame:
                 return (kind, fold, int(r["Rows"]), r["R2"])
             return run
 
-        tasks = [task(k, f) for k in M.MODEL_ORDER for f in range(1, FOLDS + 1)]
-        rows = M.run_parallel(tasks, workers=6)
+        def boosted():
+            return _boosted_r2(folds, {COMPARE_BOOST.learning_rate: COMPARE_BOOST.trees}, COMPARE_BOOST)
+
+        tasks = [task(k, f) for k in (M.LINEAR, M.FOREST) for f in range(1, FOLDS + 1)]
+        r2, *rows = M.run_parallel([boosted, *tasks], workers=6)
+        sizes = {fold: size for _, fold, size, _ in rows}
+        rows += [(M.BOOSTED, fold, sizes[fold], by_trees[-1]) for (_, fold), by_trees in r2.items()]
         return spark.createDataFrame(rows, "Model string, Fold int, FoldRows bigint, R2 double")
 
     return artifacts.table(spark, data_dir, "cross_validation", build)
