@@ -242,9 +242,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build() -> DataFrame:
         test = _part(model_frame(spark, data_dir), "test")
-        fitted = _compared_models(spark, data_dir)
+        fitted, folds = M.run_parallel([
+            lambda: _compared_models(spark, data_dir), lambda: _cv_table(spark, data_dir).collect(),
+        ])
         cv = {}
-        for r in _cv_table(spark, data_dir).collect():
+        for r in folds:
             cv.setdefault(r["Model"], []).append(r["R2"])
         rows = []
         for kind in M.MODEL_ORDER:

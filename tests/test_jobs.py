@@ -136,6 +136,20 @@ def test_both_models_behind_the_intervals_are_fitted_at_once(spark, shop, few_tr
     assert modelling.prediction_intervals(spark, shop).count() == 60
 
 
+def test_comparison_cross_validates_beside_its_fits(spark, shop, few_trees, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def start_together(step):
+        def run(*args):
+            both.wait()
+            return step(*args)
+        return run
+
+    for name in ("_compared_models", "_cv_table"):
+        monkeypatch.setattr(modelling, name, start_together(getattr(modelling, name)))
+    assert modelling.compare_models(spark, shop).count() == 3
+
+
 def test_other_settings_train_another_model(spark, sf0001, few_trees):
     one = rows(pipeline.run_full_clv(spark, sf0001, few_trees))
     assert one == rows(pipeline.run_full_clv(spark, sf0001, few_trees))
