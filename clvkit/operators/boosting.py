@@ -5,7 +5,8 @@ level.  Here the rows are cut into bins once and stay with the executors.  For
 each level of the next trees, every task adds up its rows' residuals per model,
 node, feature and bin; the sums are shuffled by model and reduced to the best
 splits, which alone reach the driver.  Trees, bins and steps follow
-``GBTRegressor``, so the scores are those of the models that it fits.
+``GBTRegressor``.  Between equally good splits rounding decides, so scores can
+differ slightly from those of the models that it fits.
 """
 
 from __future__ import annotations
